@@ -12,7 +12,7 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "covertlens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str = "8g") -> SparkSession:
     """Session with the settings every job here relies on.
 
     AQE stays on so shuffle partitions coalesce at runtime and skewed join
@@ -31,6 +31,8 @@ def build_session(app_name: str = "covertlens", master: str | None = None,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if master and master.startswith("local"):
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
