@@ -370,3 +370,60 @@ def leakage_demonstration(spark: SparkSession, data_dir: str) -> DataFrame:
     frame.unpersist()
     rows = [("without", results[0][1], None), ("with", results[1][1], float(imp))]
     return spark.createDataFrame(rows, "variant string, mean_f1 double, sld_importance double")
+
+
+# --- oversampling and training history -----------------------------------------------------------------
+
+
+def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dataset and fold: standardised training rows plus synthetic minority rows (test rows untouched)."""
+    from covertlens.detectors.smote import smote
+
+    def one(job):
+        ds, f, frame, params = job
+        cols = DATASET_COLUMNS[ds]
+        train = transform(frame.where(F.col("fold") != f), params, cols, fit_group=f)
+        out = smote(train.select("record_id", *cols, "y"), cols)
+        z = [F.col(c).alias(f"z_{i + 1}") if c in cols else F.lit(0.0).alias(f"z_{i + 1}")
+             for i, c in enumerate(UNIFIED_COLUMNS)]
+        path = new_output_path(spark, f"smote-{ds}-{f}")
+        out.select(F.lit(ds).alias("dataset"), F.lit(int(f)).alias("fold"), "record_id", "y", "synthetic", *z) \
+            .write.parquet(path)
+        return path
+
+    jobs = []
+    for ds in DATASETS:
+        frame = cv_frame(spark, data_dir, ds).cache()
+        params = fit_params(frame, DATASET_COLUMNS[ds], "fold")
+        jobs += [(ds, f, frame, params) for f in sorted(params)]
+    paths = parallel_map(spark, one, jobs)
+    return spark.read.parquet(*paths)
+
+
+def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learning curves from one full-data fit per dataset.
+
+    neural: validation average precision per training round; reconstruction:
+    mean training reconstruction error of benign rows per bottleneck width
+    (the linear model's counterpart of an epoch curve).
+    Output: model, dataset, step, metric, value.
+    """
+    from covertlens.detectors.neural import NeuralDetector
+    from covertlens.detectors.reconstruction import ReconstructionDetector
+    from covertlens.detectors.cv import dataset_rows
+
+    def one(ds: str):
+        cols = DATASET_COLUMNS[ds]
+        frame = dataset_rows(spark, data_dir, ds).select("record_id", *cols, "y").cache()
+        params = fit_params(frame, cols, None)
+        train = transform(frame, params, cols, fit_group=ALL)
+        rows = [("neural", ds, e, "val_pr_auc", ap) for e, ap in NeuralDetector().fit(train, cols).history]
+        for k in range(1, len(cols)):
+            model = ReconstructionDetector(bottleneck=k).fit(train, cols)
+            err = model.score(train.where(F.col("y") == 0)).agg(F.avg("score")).first()[0]
+            rows.append(("reconstruction", ds, k, "train_mse", float(err or 0.0)))
+        frame.unpersist()
+        return rows
+
+    rows = [r for part in parallel_map(spark, one, DATASETS) for r in part]
+    return spark.createDataFrame(rows, "model string, dataset string, step int, metric string, value double")

@@ -22,19 +22,17 @@ from covertlens.session import ship_package
 UNTESTABLE_TWO_CLASS = "untestable (one class entirely NaN on this column)"
 
 
-def mann_whitney_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mann-Whitney U of attack vs benign per dataset and shared feature.
+def two_class_rank_test(long: DataFrame, keys: list[str]) -> DataFrame:
+    """Mann-Whitney U of y=1 against y=0 per group of a long (keys, value, y) frame.
 
-    u = Σ over attack values of (benign below + ½ benign equal); p two-sided
-    (exact for min(n) ≤ 8 without ties, else normal with tie correction and
-    continuity 0.5); Cliff's delta = 2u/(n_a·n_b) − 1 with its verdict band;
-    exact class medians.
+    Output: keys, n_attack, n_benign, u, p, delta, verdict, median_attack,
+    median_benign; groups where a class has no value are 'untestable' with
+    NULL statistics.
     """
-    ship_package(spark)
-    long = both_long(spark, data_dir)
-    hist = class_histogram(long, ["dataset", "feature"], "value", F.col("y"), {"a": 1, "b": 0})
+    ship_package(long.sparkSession)
+    hist = class_histogram(long, keys, "value", F.col("y"), {"a": 1, "b": 0})
     t = F.col("n_a") + F.col("n_b")
-    agg = hist.groupBy("dataset", "feature").agg(
+    agg = hist.groupBy(*keys).agg(
         F.max("tot_a").alias("n_attack"),
         F.max("tot_b").alias("n_benign"),
         F.sum(F.col("n_a") * (F.col("n_b_below") + F.col("n_b") / 2.0)).alias("_u"),
@@ -43,15 +41,17 @@ def mann_whitney_table(spark: SparkSession, data_dir: str) -> DataFrame:
         *quantile_parts("value", "n_a", "n_a_below", "tot_a", 0.5, "median_attack"),
         *quantile_parts("value", "n_b", "n_b_below", "tot_b", 0.5, "median_benign"),
     )
-    feats = feature_table(spark, {"lexical": SHARED_COLUMNS, "flow": SHARED_COLUMNS})
-    j = feats.join(agg, ["dataset", "feature"], "left")
+    return agg
+
+
+def finish_two_class(j: DataFrame, keys: list[str]) -> DataFrame:
     n_a = F.coalesce(F.col("n_attack"), F.lit(0)).cast("long")
     n_b = F.coalesce(F.col("n_benign"), F.lit(0)).cast("long")
     ok = (n_a > 0) & (n_b > 0)
     u = F.when(ok, F.col("_u"))
     delta = F.when(ok, 2.0 * F.col("_u") / (n_a.cast("double") * n_b.cast("double")) - 1.0)
-    out = j.select(
-        "dataset", "feature", n_a.alias("n_attack"), n_b.alias("n_benign"), u.alias("u"),
+    return j.select(
+        *keys, n_a.alias("n_attack"), n_b.alias("n_benign"), u.alias("u"),
         F.when(ok, mann_whitney_p_udf(F.col("_u"), n_a, n_b, F.coalesce(F.col("_tie"), F.lit(0.0)),
                                       F.coalesce(F.col("_ties"), F.lit(False)))).alias("p"),
         delta.alias("delta"),
@@ -59,7 +59,25 @@ def mann_whitney_table(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(ok, quantile_finish("median_attack")).alias("median_attack"),
         F.when(ok, quantile_finish("median_benign")).alias("median_benign"),
     )
-    return out
+
+
+def mann_whitney(long: DataFrame, keys: list[str]) -> DataFrame:
+    """Mann-Whitney table over a long (keys, value, y) frame (groups with values only)."""
+    return finish_two_class(two_class_rank_test(long, keys), keys)
+
+
+def mann_whitney_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mann-Whitney U of attack vs benign per dataset and shared feature.
+
+    u = Σ over attack values of (benign below + ½ benign equal); p two-sided
+    (exact for min(n) ≤ 8 without ties, else normal with tie correction and
+    continuity 0.5); Cliff's delta = 2u/(n_a·n_b) − 1 with its verdict band;
+    exact class medians.
+    """
+    ship_package(spark)
+    agg = two_class_rank_test(both_long(spark, data_dir), ["dataset", "feature"])
+    feats = feature_table(spark, {"lexical": SHARED_COLUMNS, "flow": SHARED_COLUMNS})
+    return finish_two_class(feats.join(agg, ["dataset", "feature"], "left"), ["dataset", "feature"])
 
 
 def kruskal_wallis_table(spark: SparkSession, data_dir: str) -> DataFrame:
