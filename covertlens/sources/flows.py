@@ -126,7 +126,8 @@ def flow_identifier_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_flows(df: DataFrame, check_rows: bool = True) -> DataFrame:
     if df.columns[:1] != ["record_id"]:
         raise SchemaViolation("labelled frame must start with record_id")
-    return validate_features(df.drop("record_id"), "full", extra=["y", "flow_class"], check_rows=check_rows)
+    validate_features(df.drop("record_id"), "full", extra=["y", "flow_class"], check_rows=check_rows)
+    return df
 
 
 def source_file(path_col: str = "capture_file"):

@@ -115,7 +115,8 @@ def validate_lexical(df: DataFrame, check_rows: bool = True) -> DataFrame:
     """Schema validation of a labelled lexical frame (key + 11 features + labels)."""
     if df.columns[:1] != ["record_id"]:
         raise SchemaViolation("labelled frame must start with record_id")
-    return validate_features(df.drop("record_id"), "full", extra=LABEL_COLUMNS, check_rows=check_rows)
+    validate_features(df.drop("record_id"), "full", extra=LABEL_COLUMNS, check_rows=check_rows)
+    return df
 
 
 def lexical_feature_frame(spark: SparkSession, data_dir: str, mode: str = "intersection") -> DataFrame:
