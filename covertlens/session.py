@@ -6,18 +6,20 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "covertlens", master: str | None = None,
-                  shuffle_partitions: int | None = None, driver_memory: str = "8g") -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str = "8g",
+                  work_folder: str | None = None) -> SparkSession:
     """Session with the settings every job here relies on.
 
     AQE stays on so shuffle partitions coalesce at runtime and skewed join
     partitions split; UTC keeps timestamps engine-independent; the web UI is
-    off for batch runs.
+    off for batch runs.  ``work_folder`` names the shared folder for written
+    tables where the cluster's own settings don't.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +35,8 @@ def build_session(app_name: str = "covertlens", master: str | None = None,
     )
     if master and master.startswith("local"):
         builder = builder.config("spark.driver.memory", driver_memory)
+    if work_folder:
+        builder = builder.config(CHECKPOINT_KEY, work_folder)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
@@ -41,18 +45,16 @@ def build_session(app_name: str = "covertlens", master: str | None = None,
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written tables.
 
-    Taken from ``spark.checkpoint.dir`` as the cluster names it.  Only when the
-    session has none (a local run) a fresh folder is made and registered.
+    Taken from ``spark.checkpoint.dir``, which every executor must be able to
+    reach.  A session without that setting fails here: a folder of this machine
+    would lose the tables that other executors write.
     """
-    conf_dir = spark.conf.get(CHECKPOINT_KEY, None)
-    if not conf_dir:
-        conf_dir = spark.sparkContext.getCheckpointDir()
-    if not conf_dir:
-        conf_dir = tempfile.mkdtemp(prefix="covertlens-")
-        spark.conf.set(CHECKPOINT_KEY, conf_dir)
+    folder = spark.conf.get(CHECKPOINT_KEY, None)
+    if not folder:
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share when the session is built")
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-    return conf_dir.rstrip("/")
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def new_output_path(spark: SparkSession, name: str) -> str:
@@ -60,6 +62,17 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the work folder and read it back.
+
+    Cuts the lineage: whatever reads the result later, on whichever executor,
+    neither repeats the work nor depends on the executors that did it.
+    """
+    path = new_output_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -17,12 +17,9 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 def spark(tmp_path_factory):
     from covertlens.session import build_session
 
-    session = build_session("covertlens-tests", master="local[4]", shuffle_partitions=8)
+    session = build_session("covertlens-tests", master="local[4]", shuffle_partitions=8,
+                            work_folder=str(tmp_path_factory.mktemp("work")))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = str(tmp_path_factory.mktemp("work"))
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
     yield session
 
 
