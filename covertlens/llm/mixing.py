@@ -130,3 +130,10 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the mix takes from each document, repeats counted."""
     mix = mix_sources(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """The documents that the mix takes, each as often as it is taken; rows that share a ``doc_id`` equally often."""
+    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.min("copies").alias("copies")).filter("copies > 0")
+    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"]))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*(docs[c] for c in docs.columns)))

@@ -192,3 +192,9 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (judge(spark.read.parquet(f"{tables_dir}/documents.parquet"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                     F.pow(F.lit(2.0), "bits").alias("perplexity")))
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The documents that pass; rows that share a ``doc_id``, or have none, pass or fail together."""
+    rejected = judge(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("rejected_id")).distinct()
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")

@@ -241,3 +241,9 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each component; fully repeated rows become one."""
+    copies = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).distinct()
