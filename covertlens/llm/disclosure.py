@@ -113,14 +113,16 @@ def disclosing_terms(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     pairs = stored(near.select("text_id", "entity", F.explode("terms").alias("term")).distinct()
                    .groupBy("entity", "term").agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= EVIDENCE)
                    .join(entities, "entity"), "term-entity-pairs")
-    words = marked.select("text_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
-    occurring = stored(words.join(pairs.select("term").distinct(), "term", "left_semi").distinct(), "term-occurrences")
     n_texts = marked.select("text_id").distinct().count()
     known = F.log2(F.lit(n_texts) / F.col("n_entity"))
     revealed = F.log2(F.lit(n_texts) * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
-    terms = (pairs.join(occurring.groupBy("term").agg(F.count("*").alias("n_term")), "term")
-             .filter((revealed >= LEAST_BITS) & (revealed >= GENERALISE * known))
-             .groupBy("term").agg(F.max(revealed / known).alias("share")))
+    # A term too common in the texts with personal data alone need not be looked up in all others.
+    for texts in (marked.filter(F.size("found") > 0), marked):
+        words = texts.select("text_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
+        occurring = stored(words.join(pairs.select("term").distinct(), "term", "left_semi").distinct(), "term-occurrences")
+        counts = occurring.groupBy("term").agg(F.count("*").alias("n_term"))
+        pairs = stored(pairs.drop("n_term").join(counts, "term").filter((revealed >= LEAST_BITS) & (revealed >= GENERALISE * known)), "term-entity-pairs")
+    terms = pairs.groupBy("term").agg(F.max(revealed / known).alias("share"))
     return terms, occurring
 
 
