@@ -6,10 +6,11 @@ model per language: sorted arrays of trigram ids and their log probabilities,
 with back-off tables for what was never counted.  A trigram id has 21 bits, so a
 language's model stays below 17 MB however large the corpus is.
 
-A second pass scores every whole text and computes the plain rules.  Documents
-whose perplexity lies outside their language's band are rejected: too high is
-markup, shouting or noise, too low is boilerplate.  The band is the median plus
-and minus ``BAND_WIDTH`` times the distance between median and quartile, and at
+A second pass scores every whole text and computes the plain rules.  Bits are
+counted per letter, so marks between words add to them and not to the text.
+Documents whose perplexity lies outside their language's band are rejected: too
+high is markup, shouting or noise, too low is boilerplate.  The band is the
+median plus and minus ``BAND_WIDTH`` times the distance between median and quartile, and at
 least ``LEAST_WIDTH`` bits, so ordinary documents stay inside it.
 
 Null texts count as empty; texts without words have no perplexity and fail the
@@ -34,10 +35,11 @@ SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-BAND_WIDTH = 8.0
+BAND_WIDTH = 11.0
 LEAST_WIDTH = 0.25
 HELD_WORDS = 1_000_000
 GAP = 32  # the byte between words
+NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 
 RULES = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
          "n_repeat_words long, bits double")
@@ -141,7 +143,7 @@ def repeated_lines(text: str) -> int:
 
 
 def measure(docs: DataFrame, models: dict[str | None, KneserNey]) -> DataFrame:
-    """The plain rules' counts and the bits per byte of every whole text."""
+    """The plain rules' counts and the bits per letter of every whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +163,7 @@ def measure(docs: DataFrame, models: dict[str | None, KneserNey]) -> DataFrame:
                         new = list(set(words))
                     if new:
                         scores.update(zip(new, shared.value[lang].score(new).tolist(), strict=True))
-                    bits = sum(map(scores.__getitem__, words)) / (sum(map(len, words)) + len(words))
+                    bits = sum(map(scores.__getitem__, words)) / max(len(text.encode().translate(None, NO_LETTERS)), 1)
                 rows.append((doc_id, lang, len(words), len(text) - sum(map(text.count, SPACES)),
                              sum(map(text.count, SYMBOLS)), repeated_lines(text), repeated_words(words), bits))
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema=schema)
