@@ -1,23 +1,95 @@
-"""Gradient-boosted tree detector (MLlib GBTClassifier)."""
+"""Gradient-boosted tree detector.
+
+One task grows all trees of a fit from histograms of its rows, so a fit is one
+Spark job and the fits of several folds run side by side.  ``fit_rows`` bounds
+what that task holds: larger training frames are sampled to it, each class in
+proportion.  Scoring reads every row and runs on all executors.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, GBTClassificationModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from covertlens.operators.ranking import class_counts, exact_sample
+from covertlens.session import ship_package
+
+NODES = "tree int, feature int, threshold double, left int, value double, gain double"
+RIDGE = 1.0  # added to each leaf's curvature
+
+
+def _best_splits(g: np.ndarray, h: np.ndarray, min_child: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Gain, feature and bin of each node's best split; ``g`` and ``h`` are sums by node, feature and bin."""
+    left_g, left_h = g.cumsum(2), h.cumsum(2)
+    all_g, all_h = left_g[:, :, -1:], left_h[:, :, -1:]
+    right_g, right_h = all_g - left_g, all_h - left_h
+    gain = left_g ** 2 / (left_h + RIDGE) + right_g ** 2 / (right_h + RIDGE) - all_g ** 2 / (all_h + RIDGE)
+    gain = np.where((left_h >= min_child) & (right_h >= min_child), gain, 0.0).reshape(len(g), -1)
+    best = gain.argmax(1)
+    return gain[np.arange(len(g)), best], best // g.shape[2], best % g.shape[2]
+
+
+def grow_trees(x: np.ndarray, y: np.ndarray, weight: np.ndarray, settings: BoostedDetector) -> pd.DataFrame:
+    """Nodes of all trees; a node's children are ``left`` and ``left + 1``, a leaf has feature -1."""
+    rng = np.random.default_rng(settings.seed)
+    n, p = x.shape
+    cuts = [np.unique(np.quantile(x[:, f], np.linspace(0, 1, settings.max_bins + 1)[1:-1], method="lower")) for f in range(p)]
+    binned = np.stack([np.searchsorted(c, x[:, f]) for f, c in enumerate(cuts)])  # by feature; bin b holds values up to cut b
+    bins = max(map(len, cuts)) + 1
+    margin, out = np.zeros(n), []
+    for tree in range(settings.trees):
+        chance = 1 / (1 + np.exp(-margin))
+        g, h = weight * (chance - y), weight * chance * (1 - chance)
+        rows = np.flatnonzero(rng.random(n) < settings.subsample)
+        features = np.sort(rng.permutation(p)[:max(1, round(settings.colsample * p))])
+        place = np.zeros(n, np.int64)  # every row's node, also of rows left out of the fit
+        nodes = {name: [value] for name, value in (("feature", -1), ("threshold", 0.0), ("left", -1), ("gain", 0.0))}
+        first = 0
+        for _ in range(settings.depth):
+            open_nodes = len(nodes["left"]) - first
+            own = rows[place[rows] >= first]
+            if not open_nodes or not len(own):
+                break
+            sums = np.empty((2, open_nodes, len(features), bins))
+            start, own_g, own_h = (place[own] - first) * bins, g[own], h[own]
+            for k, f in enumerate(features):
+                key = start + binned[f][own]
+                sums[0, :, k] = np.bincount(key, own_g, open_nodes * bins).reshape(open_nodes, bins)
+                sums[1, :, k] = np.bincount(key, own_h, open_nodes * bins).reshape(open_nodes, bins)
+            gain, feature, cut = _best_splits(*sums, settings.min_child)
+            left = np.full(len(nodes["left"]), -1)
+            split_feature, split_cut = np.zeros((2, len(left)), np.int64)
+            for k in np.flatnonzero(gain > 1e-9):
+                f = int(features[feature[k]])
+                node, children = first + k, len(nodes["left"])
+                nodes["feature"][node], nodes["threshold"][node] = f, float(cuts[f][cut[k]])
+                nodes["left"][node], nodes["gain"][node] = children, float(gain[k])
+                left[node], split_feature[node], split_cut[node] = children, f, cut[k]
+                for name, value in (("feature", -1), ("threshold", 0.0), ("left", -1), ("gain", 0.0)):
+                    nodes[name] += [value, value]
+            moved = np.flatnonzero(left[place] >= 0)
+            at = place[moved]
+            place[moved] = left[at] + (binned[split_feature[at], moved] > split_cut[at])
+            first = len(left)
+        size = len(nodes["left"])
+        value = -settings.learning_rate * np.bincount(place[rows], g[rows], size) / (np.bincount(place[rows], h[rows], size) + RIDGE)
+        margin += value[place]
+        out.append(pd.DataFrame({"tree": tree, **nodes, "value": value}))
+    return pd.concat(out)
 
 
 @dataclass
 class BoostedDetector:
-    """400 trees of depth 6, learning rate 0.05, row and column subsample 0.8.
+    """400 trees of depth 6, learning rate 0.05, row and column subsample 0.8 per tree.
 
-    ``min_child`` maps to MLlib's minimum instances per node (a row count
-    rather than a hessian sum); column subsampling is per node.  Positive
-    rows carry ``pos_weight`` (negatives/positives of the whole frame).
+    ``min_child`` is the least curvature of a child.  Positive rows carry
+    ``pos_weight`` (negatives/positives of the whole frame).
     """
 
     trees: int = 400
@@ -25,42 +97,59 @@ class BoostedDetector:
     learning_rate: float = 0.05
     subsample: float = 0.8
     colsample: float = 0.8
-    min_child: int = 3
+    min_child: float = 3.0
     seed: int = 42
     pos_weight: float = 1.0
     max_bins: int = 64
+    fit_rows: int = 100_000
     name: str = "boosted"
 
-    def fit(self, train: DataFrame, cols: list[str]) -> "BoostedModel":
-        va = VectorAssembler(inputCols=cols, outputCol="_features", handleInvalid="keep")
-        data = va.transform(train).select(
-            "_features", F.col("y").cast("double").alias("_label"),
-            F.when(F.col("y") == 1, F.lit(float(self.pos_weight))).otherwise(F.lit(1.0)).alias("_w"))
-        gbt = GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_w", maxIter=self.trees,
-                            maxDepth=self.depth, stepSize=self.learning_rate, subsamplingRate=self.subsample,
-                            featureSubsetStrategy=str(self.colsample), minInstancesPerNode=self.min_child,
-                            maxBins=self.max_bins, seed=self.seed, lossType="logistic")
-        return BoostedModel(gbt.fit(data), cols)
+    def fit(self, train: DataFrame, cols: list[str]) -> BoostedModel:
+        spark = train.sparkSession
+        ship_package(spark)
+        rows = train.select("record_id", *cols, "y")
+        counts = {r["y"]: r["count"] for r in class_counts(rows, ["y"])}
+        total = sum(counts.values())
+        if total > self.fit_rows:
+            quotas = [(y, n * self.fit_rows // total) for y, n in counts.items()]
+            rows = exact_sample(rows, ["y"], spark.createDataFrame(quotas, f"y {dict(rows.dtypes)['y']}, _target long"), self.seed)
+
+        def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+            pdf = pdf.sort_values(["record_id", *cols])  # the same trees however the rows arrive
+            y = pdf["y"].to_numpy(float)
+            return grow_trees(pdf[cols].to_numpy(float), y, np.where(y == 1, self.pos_weight, 1.0), self)[
+                ["tree", "feature", "threshold", "left", "value", "gain"]]
+
+        return BoostedModel(rows.withColumn("fit", F.lit(0)).groupBy("fit").applyInPandas(grow, NODES).toPandas(), cols)
 
 
-@dataclass
 class BoostedModel:
-    model: GBTClassificationModel
-    cols: list[str]
+    def __init__(self, nodes: pd.DataFrame, cols: list[str]):
+        self.cols = cols
+        self.nodes = nodes
+        self.trees = [{c: t[c].to_numpy() for c in ("feature", "threshold", "left", "value")} for _, t in nodes.groupby("tree")]
 
     def score(self, df: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add score = P(y=1) and pred = score ≥ threshold."""
-        va = VectorAssembler(inputCols=self.cols, outputCol="_features", handleInvalid="keep")
-        out = self.model.transform(va.transform(df))
-        keep = [c for c in df.columns]
-        score = vector_to_array(F.col("probability"))[1]
-        return out.select(*keep, score.alias("score")).withColumn(
-            "pred", (F.col("score") >= threshold).cast("int"))
+        ship_package(df.sparkSession)
+        shared, cols = df.sparkSession.sparkContext.broadcast(self.trees), self.cols
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for pdf in batches:
+                x = pdf[cols].to_numpy(float)
+                rows, margin = np.arange(len(x)), np.zeros(len(x))
+                for tree in shared.value:
+                    node = np.zeros(len(x), np.int64)
+                    while (inner := tree["left"][node] >= 0).any():
+                        right = x[rows, tree["feature"][node]] > tree["threshold"][node]
+                        node = np.where(inner, tree["left"][node] + right, node)
+                    margin += tree["value"][node]
+                yield pdf.assign(score=1 / (1 + np.exp(-margin)))
+
+        scored = df.mapInPandas(run, T.StructType([*df.schema.fields, T.StructField("score", T.DoubleType())]))
+        return scored.withColumn("pred", (F.col("score") >= threshold).cast("int"))
 
     def importances(self) -> dict[str, float]:
-        """Split-gain share per feature (MLlib: node-weighted impurity gain, normalised)."""
-        imp = self.model.featureImportances.toArray()
-        total = float(sum(imp))
-        if total <= 0:
-            return {c: 0.0 for c in self.cols}
-        return {c: float(v) / total for c, v in zip(self.cols, imp)}
+        """Mean gain of each feature's splits, as shares of one."""
+        splits = self.nodes[self.nodes["left"] >= 0].groupby("feature")["gain"].mean()
+        return {c: float(splits.get(k, 0.0) / (splits.sum() or 1.0)) for k, c in enumerate(self.cols)}

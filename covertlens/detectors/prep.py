@@ -1,6 +1,6 @@
 """Leakage-safe fold preprocessing: median imputation and population standardisation.
 
-Parameters of fold f are learned from the training rows only (all folds but
+Infinite values count as missing.  Parameters of fold f are learned from the training rows only (all folds but
 f).  They are computed for every fold in one pass: an ordered histogram with
 one count column per fold gives each leave-one-fold-out median exactly, and
 per-fold moments (count, mean, M2) are combined on the driver by the
@@ -32,9 +32,15 @@ class FeatureParams:
         return self.std if self.std != 0 else 1.0
 
 
+def finite(col: str) -> Column:
+    """The column's value where it is a finite number, else null."""
+    x = F.col(col).cast("double")
+    return F.when(F.abs(x) < float("inf"), x)
+
+
 def _long(df: DataFrame, cols: list[str], group: str | None) -> DataFrame:
     g = F.col(group) if group else F.lit(ALL)
-    return df.select(g.cast("int").alias("_g"), *[F.col(c).cast("double") for c in cols]).unpivot(
+    return df.select(g.cast("int").alias("_g"), *[finite(c).alias(c) for c in cols]).unpivot(
         ["_g"], cols, "feature", "value")
 
 
@@ -120,7 +126,7 @@ def _leave_one_out_medians(hist: DataFrame, groups: list[int], leave_out: bool)
 
 def z_expr(params: dict[int, dict[str, FeatureParams]], col: str, group: str | None = "fold") -> Column:
     """(coalesce(x, median) − mean) / divisor with the parameters of the row's group."""
-    x = F.col(col).cast("double")
+    x = finite(col)
 
     def one(p: FeatureParams) -> Column:
         return (F.coalesce(x, F.lit(p.median)) - F.lit(p.mean)) / F.lit(p.divisor)
@@ -150,7 +156,7 @@ def transform(df: DataFrame, params: dict[int, dict[str, FeatureParams]], cols:
 
 
 def _apply(p: FeatureParams, col: str) -> Column:
-    return (F.coalesce(F.col(col).cast("double"), F.lit(p.median)) - F.lit(p.mean)) / F.lit(p.divisor)
+    return (F.coalesce(finite(col), F.lit(p.median)) - F.lit(p.mean)) / F.lit(p.divisor)
 
 
 def params_rows(params: dict[int, dict[str, FeatureParams]], cols: list[str]) -> list[tuple]:

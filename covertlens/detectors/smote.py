@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from covertlens.operators.ranking import class_rank
-from covertlens.session import ship_package
+from covertlens.session import ship_package, stored
 
 K = 5
 CELL_TARGET = 256
@@ -204,4 +204,8 @@ def smote(train: DataFrame, cols: list[str], k: int = K, seed: int = 42) -> Data
                            F.lit(True).alias("synthetic"),
                            *[(F.col(f"x_{c}") + F.col("_u") * (F.col(f"n_{c}") - F.col(f"x_{c}"))).alias(c)
                              for c in cols])
+    synthetic = stored(synthetic, "synthetic-rows")
+    made = synthetic.count()
+    if made != need:
+        raise RuntimeError(f"oversampling made {made} of {need} rows; are all features finite?")
     return real.unionByName(synthetic)

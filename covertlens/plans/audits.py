@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from covertlens.functions.columns import file_name
-from covertlens.schema import FLOW_ONLY_COLUMNS
+from covertlens.schema import FLOW_ONLY_COLUMNS, UNIFIED_COLUMNS
 from covertlens.sources.flows import HARD_SOURCES, flow_feature_frame, labelled_flows, read_doh_flows
 from covertlens.sources.lexical import lexical_frame, read_dns_queries
 
@@ -137,3 +137,20 @@ def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hard_flow_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_flows(read_doh_flows(spark, data_dir), HARD_SOURCES, one_per_flow=True)
+
+
+def feature_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose exact feature vector occurs again or in both classes, per dataset and column mode.
+
+    ``min_errors`` is the fewest errors that any detector on these columns can make.
+    """
+    parts = []
+    for dataset, frame in (("lexical", lexical_frame(spark, data_dir)), ("flow", flow_feature_frame(spark, data_dir, "full"))):
+        for mode, columns in (("F1_only", UNIFIED_COLUMNS[:3]), ("intersection", UNIFIED_COLUMNS[:7]), ("full", UNIFIED_COLUMNS)):
+            vectors = frame.groupBy(*columns).agg(F.count("*").alias("n"), F.sum("y").alias("attacks"))
+            fewer = F.least("attacks", F.col("n") - F.col("attacks"))
+            parts.append(vectors.agg(
+                F.lit(dataset).alias("dataset"), F.lit(mode).alias("column_mode"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+                F.count("*").alias("n_vectors"), F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("n_repeated"),
+                F.coalesce(F.sum(F.when(fewer > 0, F.col("n"))), F.lit(0)).alias("n_mixed"), F.coalesce(F.sum(fewer), F.lit(0)).alias("min_errors")))
+    return _union(parts)

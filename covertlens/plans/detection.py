@@ -21,7 +21,7 @@ from covertlens.operators.ranking import holdout_split as _holdout
 from covertlens.plans.audits import class_ratio
 from covertlens.plans.cascade import funnel, route
 from covertlens.schema import SHARED_COLUMNS, UNIFIED_COLUMNS, VOLUME_COLUMNS
-from covertlens.session import new_output_path
+from covertlens.session import new_output_path, stored
 from covertlens.sources.lexical import lexical_frame
 
 DATASETS = ["lexical", "flow"]
@@ -124,21 +124,17 @@ DEPTHS = [3, 6, 9, 12]
 
 def boosted_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fold f1 and fpr of the cross-validated boosted detector per tree depth."""
-    jobs = [(ds, d) for ds in DATASETS for d in DEPTHS]
+    frames = {ds: stored(cv_frame(spark, data_dir, ds), f"depth-rows-{ds}") for ds in DATASETS}
 
-    def one(job) -> DataFrame:
+    def one(job: tuple[str, int]) -> tuple[str, int, float, float]:
         ds, depth = job
-        frame = cv_frame(spark, data_dir, ds).cache()
-        det = make_detector("boosted", frame, depth=depth)
-        scored, _ = cross_validate(frame, DATASET_COLUMNS[ds], lambda f: det, f"depth{depth}-{ds}")
+        det = make_detector("boosted", frames[ds], depth=depth)
+        scored, _ = cross_validate(frames[ds], DATASET_COLUMNS[ds], lambda f: det, f"depth{depth}-{ds}")
         per = confusion_metrics(scored, ["fold"])
         row = per.agg(F.avg("f1").alias("f1"), F.avg("fpr").alias("fpr")).first()
-        frame.unpersist()
         return ds, depth, float(row["f1"]), float(row["fpr"])
 
-    rows = []
-    for i in range(0, len(jobs), 2):  # two cross-validations (ten fold fits) at a time
-        rows += parallel_map(spark, one, jobs[i:i + 2])
+    rows = parallel_map(spark, one, [(ds, d) for ds in DATASETS for d in DEPTHS])
     return spark.createDataFrame(rows, "dataset string, max_depth int, f1 double, fpr double")
 
 
@@ -195,14 +191,8 @@ def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- transfer ----------------------------------------------------------------------------------------
 
-_TRANSFER_MEMO: dict = {}
-
-
 def _transfer_cells(spark: SparkSession, data_dir: str, model: str, cols: list[str], tag: str) -> DataFrame:
-    """Transfer cells (lexical→flow, flow→lexical) of one model on ``cols``, fitted once per session."""
-    key = (spark.sparkContext.applicationId, data_dir, model, tuple(cols))
-    if key in _TRANSFER_MEMO:
-        return spark.read.parquet(_TRANSFER_MEMO[key])
+    """Transfer cells (lexical→flow, flow→lexical) of one model on ``cols``."""
     frames = {ds: cv_frame(spark, data_dir, ds).cache() for ds in DATASETS}
 
     def one(direction):
@@ -216,7 +206,6 @@ def _transfer_cells(spark: SparkSession, data_dir: str, model: str, cols: list[s
     cells.write.parquet(path)
     for f in frames.values():
         f.unpersist()
-    _TRANSFER_MEMO[key] = path
     return spark.read.parquet(path)
 
 
@@ -261,7 +250,7 @@ def transfer_matrix(spark: SparkSession, data_dir: str, models: list[str] | None
 
 
 def transfer_ablation(spark: SparkSession, data_dir: str, models: list[str] | None = None) -> DataFrame:
-    """Transfer F1 on the three volume columns against the shared-column cells (reused)."""
+    """Transfer F1 on the three volume columns against the shared-column cells."""
     parts = []
     for model in models or MODELS:
         shared = _transfer_cells(spark, data_dir, model, SHARED_COLUMNS, "shared").select(

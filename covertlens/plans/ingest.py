@@ -58,20 +58,12 @@ def flow_identifier_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flow_identifier_frame(spark, data_dir)
 
 
-def _raw_columns(spark: SparkSession, data_dir: str, dataset: str) -> list[str]:
-    if dataset == "lexical":
-        cols = read_dns_queries(spark, data_dir).columns
-        return [c for c in cols if c in LEXICAL_RAW_COLUMNS]
-    cols = read_doh_flows(spark, data_dir).columns
-    return [c for c in cols if c in FLOW_RAW_COLUMNS]
-
-
 def dropped_columns_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Provenance: raw columns each dataset drops while harmonising, with the reason."""
+    """Provenance: the columns of each source's files that harmonising drops, with the reason."""
     rows = []
-    for dataset in ("lexical", "flow"):
-        present = set(_raw_columns(spark, data_dir, dataset))
-        rows += [(dataset, c, ident, why) for c, ident, why in dropped_columns(dataset) if c in present]
+    for dataset, table in (("lexical", "dns_queries"), ("flow", "doh_flows")):
+        columns = spark.read.parquet(f"{data_dir}/{table}.parquet").columns
+        rows += [(dataset, *dropped) for dropped in dropped_columns(dataset, columns)]
     return spark.createDataFrame(rows, "dataset string, column_name string, is_identifier boolean, reason string")
 
 

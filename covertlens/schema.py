@@ -155,11 +155,15 @@ _FLOW_USED = {"PacketLengthMean", "PacketLengthMedian", "FlowBytesSent",
               "PacketTimeSkewFromMedian", "FlowSentRate"}
 
 
-def dropped_columns(dataset: str) -> list[tuple[str, bool, str]]:
-    """Raw columns a source drops while harmonising: (column, is_identifier, reason)."""
+_BOOKKEEPING = {"query_id", "flow_id", "capture_file"}
+
+
+def dropped_columns(dataset: str, columns: list[str]) -> list[tuple[str, bool, str]]:
+    """Those of a source's ``columns`` that harmonising drops: (column, is_identifier, reason)."""
+    columns = [c for c in columns if c not in _BOOKKEEPING]
     out = []
     if dataset == "lexical":
-        for c in LEXICAL_RAW_COLUMNS:
+        for c in columns:
             if c in _LEXICAL_USED:
                 continue
             if c == "sld":
@@ -169,7 +173,7 @@ def dropped_columns(dataset: str) -> list[tuple[str, bool, str]]:
             else:
                 out.append((c, False, "not mapped to a unified feature"))
     elif dataset == "flow":
-        for c in FLOW_RAW_COLUMNS:
+        for c in columns:
             if c in _FLOW_USED or c == "Label":
                 continue
             if c in FLOW_IDENTIFIER_COLUMNS:
