@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from covertlens.operators.ranking import class_counts, exact_sample
+from covertlens.operators.ranking import bounded_sample
 from covertlens.session import ship_package
 
 NODES = "tree int, feature int, threshold double, left int, value double, gain double"
@@ -105,14 +105,8 @@ class BoostedDetector:
     name: str = "boosted"
 
     def fit(self, train: DataFrame, cols: list[str]) -> BoostedModel:
-        spark = train.sparkSession
-        ship_package(spark)
-        rows = train.select("record_id", *cols, "y")
-        counts = {r["y"]: r["count"] for r in class_counts(rows, ["y"])}
-        total = sum(counts.values())
-        if total > self.fit_rows:
-            quotas = [(y, n * self.fit_rows // total) for y, n in counts.items()]
-            rows = exact_sample(rows, ["y"], spark.createDataFrame(quotas, f"y {dict(rows.dtypes)['y']}, _target long"), self.seed)
+        ship_package(train.sparkSession)
+        rows = bounded_sample(train.select("record_id", *cols, "y"), "y", self.fit_rows, self.seed)
 
         def grow(pdf: pd.DataFrame) -> pd.DataFrame:
             pdf = pdf.sort_values(["record_id", *cols])  # the same trees however the rows arrive

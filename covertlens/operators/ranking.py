@@ -78,6 +78,17 @@ def class_counts(df: DataFrame, class_cols: list[str]) -> list:
     return df.groupBy(*class_cols).count().collect()
 
 
+def bounded_sample(df: DataFrame, label: str, limit: int, seed: int) -> DataFrame:
+    """All rows, or about ``limit`` of them with each class in proportion where there are more."""
+    counts = {r[label]: r["count"] for r in class_counts(df, [label])}
+    total = sum(counts.values())
+    if total <= limit:
+        return df
+    quotas = [(c, -(-n * limit // total)) for c, n in counts.items()]
+    targets = df.sparkSession.createDataFrame(quotas, f"{label} {dict(df.dtypes)[label]}, _target long")
+    return exact_sample(df, [label], targets, seed)
+
+
 def fold_count(smallest: int, k: int) -> int:
     if smallest < k:
         new_k = max(2, smallest)

@@ -129,7 +129,7 @@ def test_neural_detector_runs_and_is_reproducible(spark):
     from covertlens.detectors.neural import NeuralDetector
 
     df = transform(synthetic(spark), fit_params(synthetic(spark), COLS, None), COLS, fit_group=ALL)
-    det = NeuralDetector(max_epochs=3, patience=2, hidden=8)
+    det = NeuralDetector(max_epochs=3, patience=2, hidden=8, filters=(4, 8))
     a = det.fit(df, COLS).score(df).select("record_id", "score").toPandas().sort_values("record_id")
     b = det.fit(df, COLS).score(df).select("record_id", "score").toPandas().sort_values("record_id")
     assert ((a["score"] >= 0) & (a["score"] <= 1)).all()
