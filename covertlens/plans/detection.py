@@ -407,10 +407,14 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
         params = fit_params(frame, cols, None)
         train = transform(frame, params, cols, fit_group=ALL)
         rows = [("neural", ds, e, "val_pr_auc", ap) for e, ap in NeuralDetector().fit(train, cols).history]
-        for k in range(1, len(cols)):
+        train = stored(train, "history-rows")
+
+        def width(k: int) -> tuple:
             model = ReconstructionDetector(bottleneck=k).fit(train, cols)
             err = model.score(train.where(F.col("y") == 0)).agg(F.avg("score")).first()[0]
-            rows.append(("reconstruction", ds, k, "train_mse", float(err or 0.0)))
+            return "reconstruction", ds, k, "train_mse", float(err or 0.0)
+
+        rows += parallel_map(spark, width, list(range(1, len(cols))))
         frame.unpersist()
         return rows
 
