@@ -4,167 +4,190 @@ Synthetic rows are x + u·(n − x), n one of x's k = 5 nearest minority rows.
 
 Exact nearest neighbours without comparing all pairs:
 
-1. minority rows fall into grid cells on the first two coordinates (cut at
-   approximate quantiles, so cells hold a few hundred rows each);
-2. each row is offered to its own and the 8 surrounding cells, and every
-   cell's rows find their k nearest among the offered rows
-   (``applyInPandas``, bounded work per cell);
-3. a row's result is exact when its k-th distance is within its distance to
-   the edge of that 3×3 block — nothing outside can be nearer.  The few
-   remaining rows are resolved exactly against all minority rows in
-   broadcast batches of bounded size, merged by a per-query top-k.
-
-Each minority row gets ⌊need/n⌋ or ⌈need/n⌉ synthetic rows (by seeded hash
-rank) so that the classes end up exactly equal.
+1. equal rows become one *vector* with a number of copies, so a value that most
+   rows share costs one search;
+2. a tree of cuts, learned from at most ``TREE_ROWS`` vectors, divides space into
+   leaves of about ``LEAF_ROWS`` vectors; the nearest rows within its own leaf
+   give each vector a radius;
+3. a vector then visits only the leaves whose members' bounds come nearer than
+   its radius.
+
+Each row gets ⌊need/n⌋ or ⌈need/n⌉ synthetic rows, spread evenly, so that the
+classes end up exactly equal.  Only vectors that get any are searched for.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from covertlens.operators.ranking import class_rank
 from covertlens.session import ship_package, stored
 
 K = 5
-CELL_TARGET = 256
-FALLBACK_BATCH = 4096
-
-_NN_SCHEMA = T.StructType([
-    T.StructField("record_id", T.LongType()), T.StructField("nbr_rank", T.IntegerType()),
-    T.StructField("nbr_id", T.LongType()), T.StructField("dist", T.DoubleType()),
-    T.StructField("exact", T.BooleanType()),
-])
-
-
-def _cuts(df: DataFrame, col: str, g: int) -> list[float]:
-    if g <= 1:
-        return []
-    qs = df.approxQuantile(col, [i / g for i in range(1, g)], 0.001)
-    return sorted(set(float(q) for q in qs))
-
+LEAF_ROWS = 1024
+TREE_ROWS = 400_000
+LEAST_SAMPLED = 256  # vectors of the tree's sample in a leaf; fewer would leave some leaves nearly empty
+BUCKETS = 4096
+BLOCK = 10_000
+AT_ONCE = 256
+
+# A neighbour is its distance followed by its coordinates.
+_NEAR = "at array<double>, made long, near array<array<double>>"
+
+
+class SpaceTree:
+    """Cuts space into leaves with about equally many vectors."""
+
+    def __init__(self, sample: np.ndarray, leaf_rows: int):
+        nodes, todo = [], [sample]
+        for own, x in enumerate(todo):  # grows as nodes are cut
+            if len(x) <= leaf_rows:
+                nodes.append((0, 0.0, own, own))
+                continue
+            middle = np.partition(x, len(x) // 2, axis=0)[len(x) // 2]
+            below, upto = (x < middle).sum(0), (x <= middle).sum(0)
+            before, after = np.minimum(below, len(x) - below), np.minimum(upto, len(x) - upto)
+            balance = np.maximum(before, after)
+            dim = int(np.where(2 * balance >= balance.max(), x.std(0), -1.0).argmax())
+            values = x[:, dim]
+            cut = middle[dim] if before[dim] >= after[dim] else values[values > middle[dim]].min()
+            nodes.append((dim, cut, len(todo), len(todo) + 1))
+            todo += [x[values < cut], x[values >= cut]]
+        dims, cuts, low, high = zip(*nodes, strict=True)
+        self.dim, self.cut, self.low, self.high = np.array(dims), np.array(cuts), np.array(low), np.array(high)
+
+    def leaf_of(self, x: np.ndarray) -> np.ndarray:
+        node, rows = np.zeros(len(x), np.int64), np.arange(len(x))
+        while True:
+            below = np.where(x[rows, self.dim[node]] < self.cut[node], self.low[node], self.high[node])
+            if (below == node).all():
+                return node
+            node = below
+
+    def set_bounds(self, leaves: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> None:
+        """Take the bounds of each leaf's members, and derive those of the nodes above."""
+        self.lower = np.full((len(self.dim), lower.shape[1]), np.inf)
+        self.upper = -self.lower
+        self.lower[leaves], self.upper[leaves] = lower, upper
+        for node in np.flatnonzero(self.low != np.arange(len(self.low)))[::-1]:
+            children = [self.low[node], self.high[node]]
+            self.lower[node], self.upper[node] = self.lower[children].min(0), self.upper[children].max(0)
+
+    def within(self, x: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs (index into x, leaf) whose distance is below the radius."""
+        row, node = np.arange(len(x)), np.zeros(len(x), np.int64)
+        rows, leaves = [], []
+        while len(row):
+            gap = np.maximum(np.maximum(self.lower[node] - x[row], x[row] - self.upper[node]), 0)
+            near = np.sqrt((gap ** 2).sum(1)) < radius[row]
+            row, node = row[near], node[near]
+            leaf = self.low[node] == node
+            rows.append(row[leaf])
+            leaves.append(node[leaf])
+            row, node = row[~leaf], node[~leaf]
+            row, node = np.tile(row, 2), np.concatenate([self.low[node], self.high[node]])
+        return np.concatenate(rows), np.concatenate(leaves)
+
+
+def _coordinates(column: pd.Series) -> np.ndarray:
+    return np.array(column.tolist(), np.float64)
+
+
+def _lists(values: list[np.ndarray], index: pd.Index) -> pd.Series:
+    """A column of lists, also where it is empty."""
+    return pd.Series([v.tolist() for v in values], index=index, dtype=object)
+
+
+def _nearest(x: np.ndarray, members: np.ndarray, copies: np.ndarray, n: int) -> list[np.ndarray]:
+    """The ``n`` nearest rows of each ``x``, nearest first; no more than ``n`` copies of a vector can count."""
+    rows = np.repeat(members, np.minimum(copies, n), axis=0)
+    out = []
+    for start in range(0, len(x), AT_ONCE):
+        part = x[start:start + AT_ONCE]
+        dist = np.sqrt(sum((part[:, d, None] - rows[None, :, d]) ** 2 for d in range(x.shape[1])))
+        best = np.argpartition(dist, n - 1, axis=1)[:, :n] if len(rows) > n else np.tile(np.arange(len(rows)), (len(part), 1))
+        best = np.take_along_axis(best, np.take_along_axis(dist, best, 1).argsort(1), 1)
+        out += list(np.concatenate([np.take_along_axis(dist, best, 1)[:, :, None], rows[best]], 2))
+    return out
 
-def _cell_of(col: str, cuts: list[float]):
-    if not cuts:
-        return F.lit(0)
-    arr = F.array(*[F.lit(c) for c in cuts])
-    return F.size(F.filter(arr, lambda c: c < F.col(col)))
 
+def nearest_neighbours(vectors: DataFrame, k: int = K, leaf_rows: int = LEAF_ROWS) -> DataFrame:
+    """The k nearest rows of every vector that is to be made new rows from.
 
-def nearest_neighbours(points: DataFrame, cols: list[str], k: int = K) -> DataFrame:
-    """Exact k nearest neighbours (excluding self) of every row: record_id, nbr_rank, nbr_id, dist."""
-    spark = points.sparkSession
+    ``vectors`` has distinct coordinates ``at``, the number of rows with them
+    (``copies``) and of new rows (``made``).  Returns at, made and near, where
+    one of a vector's own copies stands for the row itself and is left out.
+    """
+    spark = vectors.sparkSession
     ship_package(spark)
-    n = points.count()
-    g = max(1, int(round((n / CELL_TARGET) ** 0.5)))
-    a, b = cols[0], cols[min(1, len(cols) - 1)]
-    cuts_a, cuts_b = _cuts(points, a, g), _cuts(points, b, g)
-    inf = float("inf")
-
-    def edge(cuts, i):
-        return F.element_at(F.array(*[F.lit(float(c)) for c in cuts]), i + 1) if cuts else F.lit(None)
-
-    pts = points.select("record_id", *cols).withColumn("_ca", _cell_of(a, cuts_a)).withColumn("_cb", _cell_of(b, cuts_b))
-    # distance to the edge of the 3x3 block around the row's cell (null edge: unbounded)
-    lo_a = F.when(F.col("_ca") >= 2, edge(cuts_a, F.col("_ca") - 2)) if cuts_a else F.lit(None)
-    hi_a = F.when(F.col("_ca") + 1 < len(cuts_a), edge(cuts_a, F.col("_ca") + 1)) if cuts_a else F.lit(None)
-    lo_b = F.when(F.col("_cb") >= 2, edge(cuts_b, F.col("_cb") - 2)) if cuts_b else F.lit(None)
-    hi_b = F.when(F.col("_cb") + 1 < len(cuts_b), edge(cuts_b, F.col("_cb") + 1)) if cuts_b else F.lit(None)
-    safe = F.least(F.coalesce(F.col(a) - lo_a, F.lit(inf)), F.coalesce(hi_a - F.col(a), F.lit(inf)),
-                   F.coalesce(F.col(b) - lo_b, F.lit(inf)), F.coalesce(hi_b - F.col(b), F.lit(inf)))
-    queries = pts.select(F.col("_ca").alias("cell_a"), F.col("_cb").alias("cell_b"), F.lit(0).alias("role"),
-                         "record_id", *cols, safe.alias("safe"))
-    offsets = F.array(*[F.struct(F.lit(i).alias("da"), F.lit(j).alias("db")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    refs = pts.select("*", F.explode(offsets).alias("_o")).select(
-        (F.col("_ca") + F.col("_o.da")).alias("cell_a"), (F.col("_cb") + F.col("_o.db")).alias("cell_b"),
-        F.lit(1).alias("role"), "record_id", *cols, F.lit(None).cast("double").alias("safe"))
-
-    def local(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["role"] == 0]
-        r = pdf[pdf["role"] == 1]
-        if q.empty:
-            return pd.DataFrame(columns=[f.name for f in _NN_SCHEMA.fields])
-        qx, rx = q[cols].to_numpy(np.float64), r[cols].to_numpy(np.float64)
-        qid, rid = q["record_id"].to_numpy(), r["record_id"].to_numpy()
-        d = np.sqrt(((qx[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2))
-        d[qid[:, None] == rid[None, :]] = np.inf
-        kk = min(k, max(len(rid) - 1, 0))
-        out = []
-        if kk > 0:
-            order = np.argsort(d, axis=1, kind="stable")[:, :kk]
-            safe_q = q["safe"].to_numpy()
-            for i in range(len(qid)):
-                ds = d[i, order[i]]
-                ok = kk == k and np.isfinite(ds).all() and ds[-1] <= safe_q[i]
-                for j in range(kk):
-                    out.append((int(qid[i]), j + 1, int(rid[order[i, j]]), float(ds[j]), bool(ok)))
-        if kk < k:
-            for i in range(len(qid)):
-                if kk == 0:
-                    out.append((int(qid[i]), 1, -1, float("inf"), False))
-        return pd.DataFrame(out, columns=[f.name for f in _NN_SCHEMA.fields])
-
-    local_nn = queries.unionByName(refs).groupBy("cell_a", "cell_b").applyInPandas(local, _NN_SCHEMA)
-    path = _tmp_path(spark, "knn-local")
-    local_nn.write.parquet(path)
-    local_nn = spark.read.parquet(path)
-    verified = local_nn.where(F.col("exact"))
-    pending_ids = local_nn.where(~F.col("exact")).select("record_id").distinct()
-    pending = pts.join(pending_ids, "record_id").select("record_id", *cols)
-    resolved = [verified.select("record_id", "nbr_rank", "nbr_id", "dist")]
-    n_pending = pending.count()
-    if n_pending:
-        resolved.append(_brute_force(points.select("record_id", *cols), pending, cols, k, n_pending))
-    out = resolved[0]
-    for r in resolved[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def _tmp_path(spark, name):
-    from covertlens.session import new_output_path
-
-    return new_output_path(spark, name)
-
-
-def _brute_force(points: DataFrame, pending: DataFrame, cols: list[str], k: int, n_pending: int) -> DataFrame:
-    """Exact k-NN of the pending rows against every point, in broadcast batches of bounded size."""
-    spark = points.sparkSession
-    ranked = class_rank(pending.withColumn("_c", F.lit(0)), ["_c"], 7).withColumn(
-        "_batch", ((F.col("_rank") - 1) / FALLBACK_BATCH).cast("int"))
-    n_batches = (n_pending + FALLBACK_BATCH - 1) // FALLBACK_BATCH
-    schema = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("nbr_id", T.LongType()),
-                           T.StructField("dist", T.DoubleType())])
-    parts = []
-    for bno in range(n_batches):
-        batch = ranked.where(F.col("_batch") == bno).select("record_id", *cols).toPandas()
-        bc = spark.sparkContext.broadcast((batch["record_id"].to_numpy(), batch[cols].to_numpy(np.float64)))
-
-        def part(batches, bc=bc):
-            qid, qx = bc.value
-            for pdf in batches:
-                rx, rid = pdf[cols].to_numpy(np.float64), pdf["record_id"].to_numpy()
-                if len(rid) == 0:
-                    continue
-                d = np.sqrt(((qx[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2))
-                d[qid[:, None] == rid[None, :]] = np.inf
-                kk = min(k, len(rid))
-                idx = np.argsort(d, axis=1, kind="stable")[:, :kk]
-                rows = [(int(qid[i]), int(rid[idx[i, j]]), float(d[i, idx[i, j]]))
-                        for i in range(len(qid)) for j in range(kk) if np.isfinite(d[i, idx[i, j]])]
-                yield pd.DataFrame(rows, columns=["record_id", "nbr_id", "dist"])
-
-        cand = points.mapInPandas(part, schema)
-        w = Window.partitionBy("record_id").orderBy("dist", "nbr_id")
-        parts.append(cand.withColumn("nbr_rank", F.row_number().over(w)).where(F.col("nbr_rank") <= k)
-                     .select("record_id", F.col("nbr_rank").cast("int"), "nbr_id", "dist"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    n = vectors.count()
+    share = min(1.0, TREE_ROWS / max(n, 1))
+    sample = vectors.filter(F.pmod(F.xxhash64("at"), F.lit(1 << 30)) < int(share * (1 << 30))).select("at").toPandas()
+    tree = SpaceTree(_coordinates(sample["at"]), max(int(leaf_rows * share), min(LEAST_SAMPLED, leaf_rows)))
+    cuts = spark.sparkContext.broadcast(tree)
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield batch.assign(leaf=cuts.value.leaf_of(_coordinates(batch["at"])))
+
+    def own_leaf(members: pd.DataFrame) -> pd.DataFrame:
+        wanted = members[members["made"] > 0]
+        x = _coordinates(members["at"])
+        near = _nearest(x[(members["made"] > 0).to_numpy()], x, members["copies"].to_numpy(), k + 1)
+        return wanted[["at", "made"]].assign(near=_lists(near, wanted.index), leaf=wanted["leaf"])
+
+    placed = stored(vectors.mapInPandas(place, "at array<double>, copies long, made long, leaf long"), "placed-vectors")
+    first = stored(placed.groupBy("leaf").applyInPandas(own_leaf, f"{_NEAR}, leaf long"), "neighbours-in-leaf")
+
+    dims = range(len(sample["at"].iloc[0]))
+    bounds = placed.groupBy("leaf").agg(F.array(*(F.min(F.col("at")[d]) for d in dims)).alias("lower"),
+                                        F.array(*(F.max(F.col("at")[d]) for d in dims)).alias("upper")).toPandas()
+    tree.set_bounds(bounds["leaf"].to_numpy(), _coordinates(bounds["lower"]), _coordinates(bounds["upper"]))
+    bounded = spark.sparkContext.broadcast(tree)
+
+    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), AT_ONCE):
+                part = batch.iloc[start:start + AT_ONCE]
+                radius = np.array([near[k][0] if len(near) > k else np.inf for near in part["near"]])
+                row, leaf = bounded.value.within(_coordinates(part["at"]), radius)
+                other = leaf != part["leaf"].to_numpy()[row]
+                row, leaf = row[other], leaf[other]
+                yield pd.DataFrame({"at": part["at"].to_numpy()[row], "radius": radius[row], "leaf": leaf})
+
+    def other_leaf(members: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
+        if visitors.empty:
+            return visitors[["at"]].assign(made=0, near=_lists([], visitors.index))
+        near = _nearest(_coordinates(visitors["at"]), _coordinates(members["at"]), members["copies"].to_numpy(), k + 1)
+        near = [v[v[:, 0] < r] for v, r in zip(near, visitors["radius"], strict=True)]
+        return visitors[["at"]].assign(made=0, near=_lists(near, visitors.index))
+
+    visitors = first.select("at", "near", "leaf").mapInPandas(visit, "at array<double>, radius double, leaf long")
+    second = (placed.select("leaf", "at", "copies").groupBy("leaf").cogroup(visitors.groupBy("leaf"))
+              .applyInPandas(other_leaf, _NEAR).filter(F.size("near") > 0))
+    found = F.array_sort(F.flatten(F.collect_list("near")))
+    return first.drop("leaf").unionByName(second).groupBy("at").agg(F.max("made").alias("made"), F.slice(found, 2, k).alias("near"))
+
+
+def _shared_out(vectors: DataFrame, n_rows: int, need: int, seed: int) -> DataFrame:
+    """Give each vector its part of ``need`` new rows as ``made``, in proportion to its copies.
+
+    Running totals are kept per hash bucket, so no task orders all vectors.
+    """
+    order = F.xxhash64(F.lit(seed), "at")
+    vectors = stored(vectors.withColumn("bucket", F.pmod(order, F.lit(BUCKETS))), "minority-vectors")
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (vectors.groupBy("bucket").agg(F.sum("copies").alias("n"))
+              .select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
+    running = F.sum("copies").over(Window.partitionBy("bucket").orderBy(order, "at").rowsBetween(Window.unboundedPreceding, 0))
+    return (vectors.withColumn("running", running).join(F.broadcast(starts), "bucket").withColumn("upto", F.col("start") + F.col("running"))
+            .selectExpr("at", "copies", f"CAST(upto AS DECIMAL(19)) * {need} div {n_rows} - "
+                                        f"CAST(upto - copies AS DECIMAL(19)) * {need} div {n_rows} AS made"))
 
 
 def _unit(*cols) -> "F.Column":
@@ -175,7 +198,8 @@ def smote(train: DataFrame, cols: list[str], k: int = K, seed: int = 42) -> Data
     """Training rows plus synthetic minority rows until both classes are equal.
 
     Output: record_id (null for synthetic rows), y, synthetic, cols.
-    Fails when the minority class has fewer than k + 1 rows.
+    Fails when the minority class has fewer than k + 1 rows, or features that
+    are missing or infinite.
     """
     counts = {r["y"]: r["count"] for r in train.groupBy("y").count().collect()}
     real = train.select("record_id", "y", F.lit(False).alias("synthetic"), *cols)
@@ -188,24 +212,21 @@ def smote(train: DataFrame, cols: list[str], k: int = K, seed: int = 42) -> Data
         return real
     if n_min < k + 1:
         raise ValueError(f"oversampling needs at least {k + 1} minority rows, got {n_min}")
-    mino = train.where(F.col("y") == minority).select("record_id", *cols)
-    nn = nearest_neighbours(mino, cols, k)
-    base, extra = divmod(need, n_min)
-    ranked = class_rank(mino.select("record_id").withColumn("_c", F.lit(0)), ["_c"], seed)
-    mult = ranked.select("record_id", (F.lit(base) + (F.col("_rank") <= extra).cast("int")).alias("_m"))
-    copies = mult.where(F.col("_m") > 0).select("record_id", F.explode(F.sequence(F.lit(0), F.col("_m") - 1)).alias("_j"))
-    copies = copies.withColumn("nbr_rank", (F.abs(F.xxhash64(F.lit(seed), "record_id", "_j")) % k + 1).cast("int"))
-    picked = copies.join(nn.select("record_id", "nbr_rank", "nbr_id"), ["record_id", "nbr_rank"])
-    x = mino.select("record_id", *[F.col(c).alias(f"x_{c}") for c in cols])
-    nb = mino.select(F.col("record_id").alias("nbr_id"), *[F.col(c).alias(f"n_{c}") for c in cols])
-    syn = picked.join(x, "record_id").join(nb, "nbr_id").withColumn(
-        "_u", _unit(F.lit(seed), F.col("record_id"), F.col("_j"), F.lit("gap")))
-    synthetic = syn.select(F.lit(None).cast("long").alias("record_id"), F.lit(minority).cast("int").alias("y"),
-                           F.lit(True).alias("synthetic"),
-                           *[(F.col(f"x_{c}") + F.col("_u") * (F.col(f"n_{c}") - F.col(f"x_{c}"))).alias(c)
-                             for c in cols])
-    synthetic = stored(synthetic, "synthetic-rows")
+    rows = train.filter(F.col("y") == minority).select(F.array(*(F.col(c).cast("double") for c in cols)).alias("at"))
+    if rows.filter(~F.forall("at", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))).take(1):
+        raise ValueError("oversampling needs features without missing or infinite values")
+    vectors = stored(_shared_out(rows.groupBy("at").agg(F.count("*").alias("copies")), n_min, need, seed), "shared-out-vectors")
+    near = nearest_neighbours(vectors, k)
+    # A vector that most rows share gets most new rows; blocks let many tasks make them.
+    blocks = (near.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("made") - 1, F.lit(BLOCK).cast("long"))))
+              .repartition("at", "first"))
+    new = (blocks.withColumn("j", F.explode(F.sequence("first", F.least(F.col("first") + BLOCK, F.col("made")) - 1)))
+           .withColumn("n", F.col("near")[F.pmod(F.xxhash64(F.lit(seed), "at", "j"), F.lit(k)).cast("int")])
+           .withColumn("u", _unit(F.lit(seed), F.col("at"), F.col("j"), F.lit("gap"))))
+    synthetic = stored(new.select(
+        F.lit(None).cast("long").alias("record_id"), F.lit(minority).cast("int").alias("y"), F.lit(True).alias("synthetic"),
+        *((F.col("at")[d] + F.col("u") * (F.col("n")[d + 1] - F.col("at")[d])).alias(c) for d, c in enumerate(cols))), "synthetic-rows")
     made = synthetic.count()
     if made != need:
-        raise RuntimeError(f"oversampling made {made} of {need} rows; are all features finite?")
+        raise RuntimeError(f"oversampling made {made} of {need} rows")
     return real.unionByName(synthetic)

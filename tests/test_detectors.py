@@ -104,16 +104,30 @@ def test_nearest_neighbours_exact(spark):
     from covertlens.detectors.smote import nearest_neighbours
 
     rng = np.random.default_rng(1)
-    x = rng.normal(size=(1200, 3))
-    pts = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(x)], "record_id long, a double, b double, c double")
-    nn = nearest_neighbours(pts, COLS, 5).toPandas()
-    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
-    np.fill_diagonal(d, np.inf)
-    want = np.sort(d, axis=1)[:, :5]
-    got = nn.sort_values(["record_id", "nbr_rank"]).groupby("record_id")["dist"].apply(list)
-    assert len(got) == len(x)
-    for i, ds in got.items():
-        assert np.allclose(ds, want[i])
+    x = np.concatenate([rng.normal(size=(900, 3)), rng.integers(0, 6, (600, 3)), np.full((300, 3), 2.0), [[90.0, 0, 0]]])
+    at, copies = np.unique(x, axis=0, return_counts=True)
+    vectors = spark.createDataFrame([(v.tolist(), int(n), int(k % 7 > 0)) for k, (v, n) in enumerate(zip(at, copies, strict=True))],
+                                    "at array<double>, copies long, made long")
+    found = nearest_neighbours(vectors, 5, leaf_rows=64).collect()
+    assert {tuple(r.at) for r in found} == {tuple(v) for k, v in enumerate(at) if k % 7}
+    for r in found:
+        want = np.sort(np.sqrt(((x - np.array(r.at)) ** 2).sum(axis=1)))[1:6]
+        assert np.allclose([n[0] for n in r.near], want)
+        assert np.allclose([np.linalg.norm(np.subtract(n[1:], r.at)) for n in r.near], want)
+
+
+def test_smote_with_a_vector_that_most_rows_share(spark):
+    from covertlens.detectors.smote import smote
+
+    rows = [(i, *((1.0, 2.0, 3.0) if i < 30 else (float(i), 0.0, 0.0)), int(i < 40)) for i in range(140)]
+    schema = "record_id long, a double, b double, c double, y int"
+    out = smote(spark.createDataFrame(rows, schema), COLS).toPandas()
+    made = out[out["synthetic"]]
+    assert len(made) == 60 and (made["y"] == 1).all()
+    shared = (made[COLS] == [1.0, 2.0, 3.0]).all(axis=1).sum()
+    assert shared in (44, 45, 46)  # its 30 of 40 rows have only each other as neighbours
+    with pytest.raises(ValueError):
+        smote(spark.createDataFrame([*rows, (999, float("inf"), 0.0, 0.0, 1)], schema), COLS)
 
 
 def test_smote_needs_six_minority_rows(spark):
