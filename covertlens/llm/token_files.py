@@ -54,14 +54,20 @@ class WordEncoder:
         self.by_word = by_word
         self.known: dict[bytes, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words in one call, each on its own, and remember their ids."""
+        found = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = 4 * np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)))
+        self.known.update(zip(words, map(ids.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist())), strict=True))
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         if not self.by_word:
-            yield from self._encode(texts)
+            yield from map(self._encode, texts)
             return
         for text in texts:
             words = text.encode().split()
@@ -70,7 +76,7 @@ class WordEncoder:
                 if len(self.known) > CACHED_WORDS:
                     self.known.clear()
                     new = list(set(words))
-                self.known.update(zip(new, self._encode([w.decode() for w in new]), strict=True))
+                self._learn(new)
             yield b"".join(map(self.known.__getitem__, words))
 
 
