@@ -13,6 +13,9 @@ high is markup, shouting or noise, too low is boilerplate.  The band is the
 median plus and minus ``BAND_WIDTH`` times the distance between median and quartile, and at
 least ``LEAST_WIDTH`` bits, so ordinary documents stay inside it.
 
+Copies of a text are no new evidence: models and bands count each distinct text
+of a language once, and every row gets its text's verdict.
+
 Null texts count as empty; texts without words have no perplexity and fail the
 plain rules.  Rows without a language share a model.  Repeated rows are judged
 alike.  Other columns are not read.
@@ -41,7 +44,7 @@ HELD_WORDS = 1_000_000
 GAP = 32  # the byte between words
 NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 
-RULES = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+RULES = ("text_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
          "n_repeat_words long, bits double")
 
 
@@ -95,7 +98,7 @@ class KneserNey:
 
 
 def train(docs: DataFrame) -> dict[str | None, KneserNey]:
-    """One model per language from the trigrams of all documents."""
+    """One model per language from the trigrams of all rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str | None, Counter[bytes]] = {}
         for batch in batches:
@@ -142,16 +145,16 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def measure(docs: DataFrame, models: dict[str | None, KneserNey]) -> DataFrame:
+def measure(texts: DataFrame, models: dict[str | None, KneserNey]) -> DataFrame:
     """The plain rules' counts and the bits per letter of every whole text."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = texts.sparkSession.sparkContext.broadcast(models)
 
     def rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str | None, dict[bytes, float]] = {}
         for batch in batches:
             rows = []
-            for doc_id, lang, value in zip(batch.column("doc_id").to_pylist(), batch.column("lang").to_pylist(),
-                                           batch.column("text"), strict=True):
+            for text_id, lang, value in zip(batch.column("text_id").to_pylist(), batch.column("lang").to_pylist(),
+                                            batch.column("text"), strict=True):
                 text = value.as_py() or ""
                 words = text.encode().split()
                 bits = None
@@ -164,18 +167,21 @@ def measure(docs: DataFrame, models: dict[str | None, KneserNey]) -> DataFrame:
                     if new:
                         scores.update(zip(new, shared.value[lang].score(new).tolist(), strict=True))
                     bits = sum(map(scores.__getitem__, words)) / max(len(text.encode().translate(None, NO_LETTERS)), 1)
-                rows.append((doc_id, lang, len(words), len(text) - sum(map(text.count, SPACES)),
+                rows.append((text_id, lang, len(words), len(text) - sum(map(text.count, SPACES)),
                              sum(map(text.count, SYMBOLS)), repeated_lines(text), repeated_words(words), bits))
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema=schema)
 
-    schema = pa.schema([("doc_id", pa.int64()), ("lang", pa.string()), *((c, pa.int64()) for c in
+    schema = pa.schema([("text_id", pa.int64()), ("lang", pa.string()), *((c, pa.int64()) for c in
                         ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")), ("bits", pa.float64())])
-    return docs.select("doc_id", "lang", "text").mapInArrow(rules, RULES)
+    return texts.select("text_id", "lang", "text").mapInArrow(rules, RULES)
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """The rules' counts for every document, ``base_failed``, and ``kept``."""
-    measured = stored(measure(docs, train(docs)), "quality-rules")
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", "lang", text.alias("text"), F.xxhash64(F.isnull("lang"), "lang", text).alias("text_id"))
+    texts = stored(rows.drop("doc_id").dropDuplicates(["text_id"]), "distinct-texts")
+    measured = stored(measure(texts, train(texts)), "quality-rules")
     base_failed = ((F.col("n_words") < FEWEST_WORDS)
                    | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
     judged = measured.withColumn("base_failed", base_failed)
@@ -185,8 +191,9 @@ def judge(docs: DataFrame) -> DataFrame:
     bands = bands.select(F.col("lang").alias("band_lang"), (F.col("q")[1] - width[0]).alias("lower"),
                          (F.col("q")[1] + width[1]).alias("upper"))
     inside = F.col("bits").between(F.col("lower"), F.col("upper"))
-    return (judged.join(stored(bands, "perplexity-bands"), F.col("lang").eqNullSafe(F.col("band_lang")), "left")
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))))
+    judged = (judged.join(stored(bands, "perplexity-bands"), F.col("lang").eqNullSafe(F.col("band_lang")), "left")
+              .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))))
+    return rows.select("doc_id", "text_id").join(judged, "text_id").select("doc_id", *judged.drop("text_id").columns)
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,6 +122,18 @@ def test_quality_counts_and_verdicts(docs, texts):
     assert sum(rows[7 * k].kept for k in range(150)) >= 148  # ordinary documents stay
 
 
+def test_copies_of_a_text_leave_the_verdicts_of_others_alone(spark):
+    # Made-up words.
+    random.seed(4)
+    words = [a + b for a in ("lu", "ve", "so", "mi", "ra") for b in ("mo", "lo", "nare", "ti", "sen")]
+    texts = [" ".join(random.choices(words, k=100)) for _ in range(60)] + [" ".join(f"zwq{k}xkj" for k in range(100))]
+    few, many = (_by_id(quality.judge(spark.createDataFrame(list(enumerate(texts + texts[-1:] * n)), "doc_id long, text string")
+                                      .withColumn("lang", F.lit("a")))) for n in (0, 600))
+    assert all(tuple(many[k]) == tuple(few[k]) for k in range(len(texts)))
+    assert all(many[k].kept for k in range(60))
+    assert {tuple(many[k])[1:] for k in range(60, 661)} == {tuple(few[60])[1:]}
+
+
 def test_a_language_model_prefers_its_language(spark):
     # Made-up words of two invented languages.
     random.seed(2)
