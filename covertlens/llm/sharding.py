@@ -5,8 +5,9 @@ the order is cut into contiguous shards whose largest is as small as possible.
 The hash's upper 16 bits name 65,536 atomic groups; their sizes, a table of
 fixed length whatever the corpus, are all that the driver sees.  It searches the
 smallest capacity for which greedy filling needs no more than the wanted number
-of shards, and cuts there.  One group larger than an even share sets the
-capacity by itself.
+of shards, and cuts there.  A group so large that it sets the capacity gets a
+shard of its own, and the search is repeated for the groups before and after it,
+so that they spread evenly over all other shards.
 
 Slots number the documents of a shard without gaps.  They are counted in cells
 of ``doc_id`` hashes, so a shard or a text that holds most rows is numbered by
@@ -39,14 +40,8 @@ def _greedy_cuts(ends: list[int], capacity: int) -> list[int]:
     return cuts
 
 
-def minimax_cuts(sizes: list[int], n_shards: int) -> list[int]:
-    """Cut ordered groups into at most ``n_shards`` runs with the smallest largest run.
-
-    Returns the index after the last group of each run.
-    """
-    ends = list(accumulate(sizes))
-    if not ends:
-        return []
+def _least_capacity(sizes: list[int], ends: list[int], n_shards: int) -> int:
+    """Smallest capacity for which ``n_shards`` shards hold all groups."""
     low = max(max(sizes), -(-ends[-1] // n_shards))
     high = ends[-1]
     while low < high:
@@ -55,7 +50,32 @@ def minimax_cuts(sizes: list[int], n_shards: int) -> list[int]:
             high = middle
         else:
             low = middle + 1
-    return _greedy_cuts(ends, low)
+    return low
+
+
+def minimax_cuts(sizes: list[int], n_shards: int) -> list[int]:
+    """Cut ordered groups into at most ``n_shards`` runs with the smallest largest run.
+
+    A group that is the largest run by itself doesn't count for the others: their
+    largest run is again as small as possible.  Sizes are positive.  Returns the
+    index after the last group of each run.
+    """
+    ends = list(accumulate(sizes))
+    if not ends:
+        return []
+    capacity = _least_capacity(sizes, ends, n_shards)
+    if capacity > max(sizes) or len(sizes) == 1:
+        return _greedy_cuts(ends, capacity)
+    largest = sizes.index(capacity)
+    sides = [(side, list(accumulate(side))) for side in (sizes[:largest], sizes[largest + 1:])]
+
+    def largest_run(n_before: int) -> int:
+        shares = (n_before, n_shards - 1 - n_before)
+        return max(_least_capacity(*side, n) if side[0] else 0 for side, n in zip(sides, shares, strict=True))
+
+    n_before = min(range(bool(sides[0][0]), n_shards - bool(sides[1][0])), key=largest_run)
+    after = minimax_cuts(sides[1][0], n_shards - 1 - n_before)
+    return [*minimax_cuts(sides[0][0], n_before), largest + 1, *(largest + 1 + cut for cut in after)]
 
 
 def assign_shards(docs: DataFrame, n_shards: int = 16) -> DataFrame:

@@ -92,6 +92,21 @@ def test_minimax_cuts_are_optimal():
     assert sharding.minimax_cuts([], 3) == []
 
 
+def test_one_oversized_group_leaves_the_other_shards_even(spark):
+    random.seed(5)
+    for place in (0, 300, 999):
+        sizes = random.choices(range(1, 20), k=1000)
+        sizes[place] = 5000
+        cuts = sharding.minimax_cuts(sizes, 16)
+        runs = sorted(sum(sizes[a:b]) for a, b in zip([0, *cuts], cuts))
+        assert len(runs) == 16 and runs[-1] == 5000 and runs[-2] < 1.2 * (sum(sizes) - 5000) / 15
+    assert sharding.minimax_cuts([9, 1, 9, 1, 1], 4) == [1, 2, 3, 5]
+    # Made-up texts, a third of them copies of one.
+    rows = [(k, f"text {k} " * 20 if k % 3 else "the same text " * 13) for k in range(3000)]
+    shards = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 16)
+    assert shards.select("shard").distinct().count() == 16
+
+
 def test_token_files_round_trip(docs, texts):
     from tokenizers import Tokenizer
 
