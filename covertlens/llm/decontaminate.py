@@ -1,8 +1,10 @@
 """Benchmark passages in a corpus, also where they were edited.
 
-Benchmark items are cut into windows of ``WINDOW`` characters.  A document leaks
-an item when one of its windows occurs within an edit budget of a tenth of the
-window's length.  By the q-gram lemma such an occurrence shares at least
+Benchmark items are cut into windows of ``WINDOW`` characters, one every ``STEP``
+characters.  A document leaks an item when one of its windows occurs within an
+edit budget of a tenth of the window's length.  A verbatim quote as long as a
+window is found wherever it begins: the nearest window starts at most half a step
+away, which takes half of the budget.  By the q-gram lemma such an occurrence shares at least
 ``length - q + 1 - q * budget`` character q-grams with the window, and they all
 lie in a band of neighbouring diagonals, one wider than the budget.  Shared
 q-grams are counted in overlapping bands, of which one holds the whole
@@ -29,10 +31,11 @@ from covertlens.session import ship_package, stored
 
 Q = 8
 WINDOW = 100
+STEP = 10
 SHORTEST = 24
 BUDGET_SHARE = 0.1
 BAND = int(WINDOW * BUDGET_SHARE) + 1
-INDEX_CHARS = 4_000_000
+INDEX_CHARS = 800_000
 SCAN_CHARS = 2_000_000
 LEAKS = "doc_id long, item_id long, n_windows long, edits long"
 
@@ -62,7 +65,7 @@ class WindowIndex:
             chars = characters(text)
             if len(chars) >= SHORTEST:
                 last = max(len(chars) - WINDOW, 0)
-                for start in sorted({*range(0, last, WINDOW // 2), last}):
+                for start in sorted({*range(0, last, STEP), last}):
                     texts.append(chars[start:start + WINDOW])
                     owners.append(item_id)
         self.owner = np.array(owners, np.int64)
@@ -93,8 +96,11 @@ class WindowIndex:
         n = self.count[code]
         entry = np.repeat(self.first[code] - np.cumsum(n) + n, n) + np.arange(n.sum())
         diagonal = np.repeat(at, n) - self.offset[entry] + 2 * WINDOW
-        band = np.concatenate([diagonal // BAND, diagonal // BAND - 1])
-        keys, shared = np.unique((np.tile(self.window[entry], 2) << 36) + band, return_counts=True)
+        # A band overlaps the next one by half, so the halves are counted and neighbours added up.
+        half, n = np.unique((self.window[entry] << 36) + diagonal // BAND, return_counts=True)
+        shared = n + np.where(np.diff(half, append=-1) == 1, np.roll(n, -1), 0)
+        first = np.diff(half, prepend=-1) != 1
+        keys, shared = np.concatenate([half, half[first] - 1]), np.concatenate([shared, n[first]])
         window, band = keys >> 36, keys & ((1 << 36) - 1)
         enough = shared >= self.least[window]
         window, start = window[enough], band[enough] * BAND - 2 * WINDOW

@@ -51,6 +51,15 @@ def test_windows_are_found_exactly_where_they_lie_within_the_budget():
         assert found == expected
 
 
+def test_quotes_are_found_wherever_they_begin():
+    random.seed(8)
+    item = _text(400)
+    index = WindowIndex([(5, item)])
+    for start in range(len(item) - WINDOW):
+        text = characters(_text(200) + " " + item[start:start + WINDOW] + " " + _text(200))
+        assert len(index.search(text)[0]), start
+
+
 @pytest.fixture(scope="module")
 def tables(spark):
     random.seed(7)
