@@ -3,8 +3,8 @@
 A first pass counts the trigrams of bytes inside the words of every document,
 by language; Spark adds the counts up.  From them comes one modified Kneser-Ney
 model per language: sorted arrays of trigram ids and their log probabilities,
-with back-off tables for what was never counted.  A trigram id has 21 bits, so a
-language's model stays below 17 MB however large the corpus is.
+with back-off tables for what was never counted.  A trigram id has 24 bits, so a
+language's model stays below 140 MB however large the corpus is.
 
 A second pass scores every whole text and computes the plain rules.  Bits are
 counted per letter, so marks between words add to them and not to the text.
@@ -49,13 +49,9 @@ RULES = ("text_id long, lang string, n_words long, word_chars long, n_symbols lo
 
 
 def _trigrams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Trigram ids of all words, each closed by a gap, and where each word's ids begin.
-
-    Bytes become 7-bit symbols: those above 127 take the places of control characters.
-    """
+    """Trigram ids of all words, each closed by a gap, and where each word's ids begin."""
     text = np.frombuffer(b"  " + b"  ".join(words) + b"  ", np.uint8).astype(np.int64)
-    text = np.where(text < 128, text, text & 31)
-    ids = (text[:-2] << 14) + (text[1:-1] << 7) + text[2:]
+    ids = (text[:-2] << 16) + (text[1:-1] << 8) + text[2:]
     ids = ids[(text[1:-1] != GAP) | (text[2:] != GAP)]
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
     return ids, np.cumsum(lengths) - lengths
@@ -67,14 +63,14 @@ class KneserNey:
     def __init__(self, ids: np.ndarray, counts: np.ndarray):
         order = np.argsort(ids)
         self.ids, counts = ids[order].astype(np.int32), counts[order]
-        pair, context = self.ids & 0x3FFF, self.ids >> 7
-        followers = np.bincount(pair, minlength=1 << 14)  # symbols seen before each pair
+        pair, context = self.ids & 0xFFFF, self.ids >> 8
+        followers = np.bincount(pair, minlength=1 << 16)  # symbols seen before each pair
         lower = np.flatnonzero(followers)
-        single = np.bincount(lower & 127, minlength=128)
-        base = single / max(single.sum(), 1) * 0.99 + 0.01 / 128
-        share, weight = self._discounted(followers, np.arange(1 << 14) >> 7, 128)
-        self.pairs = share + weight[np.arange(1 << 14) >> 7] * base[np.arange(1 << 14) & 127]
-        share, self.weight = self._discounted(counts, context, 1 << 14)
+        single = np.bincount(lower & 0xFF, minlength=256)
+        base = single / max(single.sum(), 1) * 0.99 + 0.01 / 256
+        share, weight = self._discounted(followers, np.arange(1 << 16) >> 8, 256)
+        self.pairs = share + weight[np.arange(1 << 16) >> 8] * base[np.arange(1 << 16) & 0xFF]
+        share, self.weight = self._discounted(counts, context, 1 << 16)
         self.bits = -np.log2(share + self.weight[context] * self.pairs[pair]).astype(np.float32)
 
     @staticmethod
@@ -93,7 +89,7 @@ class KneserNey:
         """Bits that the model needs for each word and the gap after it."""
         ids, starts = _trigrams(words)
         at = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
-        unseen = -np.log2(self.weight[ids >> 7] * self.pairs[ids & 0x3FFF])
+        unseen = -np.log2(self.weight[ids >> 8] * self.pairs[ids & 0xFFFF])
         return np.add.reduceat(np.where(self.ids[at] == ids, self.bits[at], unseen), starts)
 
 
@@ -114,10 +110,10 @@ def train(docs: DataFrame) -> dict[str | None, KneserNey]:
             if words:
                 ids, starts = _trigrams(list(words))
                 each = np.repeat(np.fromiter(words.values(), np.int64, len(words)), np.diff([*starts, len(ids)]))
-                total = np.bincount(ids, each).astype(np.int64)
-                seen = np.flatnonzero(total)
+                seen, place = np.unique(ids, return_inverse=True)
+                total = np.bincount(place, each).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen.astype(np.int32)),
-                                                  pa.array(total[seen])], ["lang", "trigram", "n"])
+                                                  pa.array(total)], ["lang", "trigram", "n"])
 
     ship_package(docs.sparkSession)
     counts = (docs.select("lang", "text").mapInArrow(count, "lang string, trigram int, n long")

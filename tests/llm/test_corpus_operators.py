@@ -160,6 +160,16 @@ def test_a_language_model_prefers_its_language(spark):
         assert own < 0.6 * models[other].score([b"lumola" if lang == "a" else b"schatz"]).sum()
 
 
+def test_a_language_model_tells_letters_outside_ascii_apart(spark):
+    # Made-up words.
+    random.seed(10)
+    words = ["велена", "мога", "динав", "зекаб", "логем"]
+    rows = [(" ".join(random.choices(words, k=80)), "c") for _ in range(30)]
+    model = quality.train(spark.createDataFrame(rows, "text string, lang string"))["c"]
+    known, other = model.score(["велена".encode(), "ВЕЛЕНА".encode()])
+    assert known < 0.6 * other
+
+
 def test_mix_meets_targets_and_repeats_itself(docs, texts):
     mix = _by_id(mixing.mix_sources(docs))
     again = {k: r.copies for k, r in _by_id(mixing.mix_sources(docs)).items()}
