@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,8 @@ from covertlens.session import ship_package, stored
 COMPONENTS = 4
 SCALE = 256
 RESIDUAL = 2e-14  # of the largest eigenvalue
-INNER_STEPS = 6
-FIRST_WIDTH = 8  # of the basis, for each component
+INNER_STEPS = 3
+FIRST_WIDTH = 10  # of the basis, for each component
 MOST_WIDTH = 16
 MOST_TURNS = 60
 
@@ -55,19 +56,21 @@ def whole_vectors(embeddings: DataFrame) -> DataFrame:
     return rows.filter(F.size("x") == (most["length"] if most else 0))
 
 
-def summed(vectors: DataFrame, work: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
-    """The sum, over all rows in batches, of the array that ``work`` makes of a batch."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
+def as_blocks(vectors: DataFrame) -> RDD:
+    """The vectors as numpy matrices that executors keep, so that each of many products costs one short job."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                part = work(_matrix(batch.column("x")))
-                total = part if total is None else total + part
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "value"])
+                x = _matrix(batch.column("x"))
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()), pa.array([x.shape[1]])], ["x", "size"])
+
+    packed = vectors.select("x").mapInArrow(pack, "x binary, size long").rdd
+    return packed.map(lambda r: np.frombuffer(r["x"], np.int64).reshape(-1, r["size"])).persist(StorageLevel.MEMORY_AND_DISK)
+
 
-    rows = vectors.select("x").mapInArrow(run, f"place long, value {kind}").groupBy("place").agg(F.sum("value").alias("value")).collect()
-    return np.array([r["value"] for r in sorted(rows, key=lambda r: r["place"])])
+def summed(blocks: RDD, work: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of the arrays that ``work`` makes of all blocks."""
+    return blocks.map(work).treeReduce(np.add)
 
 
 def minres(product: Callable[[np.ndarray], np.ndarray], right: np.ndarray, steps: int) -> np.ndarray:
@@ -148,19 +151,21 @@ def whiten(embeddings: DataFrame, components: int = COMPONENTS) -> DataFrame:
     n = fit.count()
     if not n:
         return spark.createDataFrame([], WHITENED)
-    sums = summed(fit, lambda x: x.sum(0), "long").astype(np.int64)
+    blocks = as_blocks(fit)
+    sums = summed(blocks, lambda x: x.sum(0))
     mean = sums / n
 
     def product(vectors: np.ndarray) -> np.ndarray:
         def work(x: np.ndarray) -> np.ndarray:
             centred = x - mean
             return centred.T @ (centred @ vectors)
-        return summed(fit, work).reshape(vectors.shape) / n
+        return summed(blocks, work) / n
 
-    trace = summed(fit, lambda x: np.array([((x - mean) ** 2).sum()]))[0] / n
+    trace = summed(blocks, lambda x: np.array([((x - mean) ** 2).sum()]))[0] / n
     values, vectors = leading_components(product, len(sums), components)
     real = values > 1e-12 * trace
     if not real.any():
+        blocks.unpersist()
         return spark.createDataFrame([], WHITENED)
     values, scaled = values[real], vectors[:, real] / np.sqrt(values[real])
     k = len(values)
@@ -169,7 +174,8 @@ def whiten(embeddings: DataFrame, components: int = COMPONENTS) -> DataFrame:
         w = (x - mean) @ scaled
         return w.T @ w
 
-    error = float(np.abs(summed(fit, covariance).reshape(k, k) / n - np.eye(k)).max())
+    error = float(np.abs(summed(blocks, covariance) / n - np.eye(k)).max())
+    blocks.unpersist()
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
