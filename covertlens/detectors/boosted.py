@@ -1,9 +1,11 @@
 """Gradient-boosted tree detector.
 
-One task grows all trees of a fit from histograms of its rows, so a fit is one
-Spark job and the fits of several folds run side by side.  ``fit_rows`` bounds
-what that task holds: larger training frames are sampled to it, each class in
-proportion.  Scoring reads every row and runs on all executors.
+The training rows are dealt into slices of about ``fit_rows`` rows.  Each slice
+grows its own trees from histograms of its rows, all slices side by side, and the
+detector's log-odds are the mean of theirs.  So a task holds a bounded number of
+rows, and more rows mean more tasks.  ``most_slices`` bounds the model: beyond that
+many slices, training rows are sampled, each class in proportion.  Scoring reads
+every row and runs on all executors.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import types as T
 from covertlens.operators.ranking import bounded_sample
 from covertlens.session import ship_package
 
-NODES = "tree int, feature int, threshold double, left int, value double, gain double"
+NODES = "tree int, feature int, threshold double, left int, value double, gain double, weight double"
 RIDGE = 1.0  # added to each leaf's curvature
 
 
@@ -78,9 +80,13 @@ def grow_trees(x: np.ndarray, y: np.ndarray, weight: np.ndarray, settings: Boost
             place[moved] = left[at] + (binned[split_feature[at], moved] > split_cut[at])
             first = len(left)
         size = len(nodes["left"])
+        held = np.bincount(place[rows], weight[rows], size)
+        for node in range(size - 1, -1, -1):  # children come after their parent
+            if nodes["left"][node] >= 0:
+                held[node] = held[nodes["left"][node]] + held[nodes["left"][node] + 1]
         value = -settings.learning_rate * np.bincount(place[rows], g[rows], size) / (np.bincount(place[rows], h[rows], size) + RIDGE)
         margin += value[place]
-        out.append(pd.DataFrame({"tree": tree, **nodes, "value": value}))
+        out.append(pd.DataFrame({"tree": tree, **nodes, "value": value, "weight": held}))
     return pd.concat(out)
 
 
@@ -101,27 +107,32 @@ class BoostedDetector:
     seed: int = 42
     pos_weight: float = 1.0
     max_bins: int = 64
-    fit_rows: int = 100_000
+    fit_rows: int = 50_000
+    most_slices: int = 16
     name: str = "boosted"
 
     def fit(self, train: DataFrame, cols: list[str]) -> BoostedModel:
         ship_package(train.sparkSession)
-        rows = bounded_sample(train.select("record_id", *cols, "y"), "y", self.fit_rows, self.seed)
+        rows = bounded_sample(train.select("record_id", *cols, "y"), "y", self.fit_rows * self.most_slices, self.seed)
+        slices = min(self.most_slices, max(1, -(-rows.count() // self.fit_rows)))
 
         def grow(pdf: pd.DataFrame) -> pd.DataFrame:
             pdf = pdf.sort_values(["record_id", *cols])  # the same trees however the rows arrive
             y = pdf["y"].to_numpy(float)
-            return grow_trees(pdf[cols].to_numpy(float), y, np.where(y == 1, self.pos_weight, 1.0), self)[
-                ["tree", "feature", "threshold", "left", "value", "gain"]]
+            nodes = grow_trees(pdf[cols].to_numpy(float), y, np.where(y == 1, self.pos_weight, 1.0), self)
+            return nodes.assign(tree=nodes["tree"] * slices + pdf["slice"].iloc[0], value=nodes["value"] / slices)[
+                ["tree", "feature", "threshold", "left", "value", "gain", "weight"]]
 
-        return BoostedModel(rows.withColumn("fit", F.lit(0)).groupBy("fit").applyInPandas(grow, NODES).toPandas(), cols)
+        dealt = rows.withColumn("slice", F.pmod(F.xxhash64(F.lit(self.seed), "record_id"), F.lit(slices)).cast("int"))
+        nodes = dealt.groupBy("slice").applyInPandas(grow, NODES).toPandas()
+        return BoostedModel(nodes.sort_values("tree", kind="stable", ignore_index=True), cols)
 
 
 class BoostedModel:
     def __init__(self, nodes: pd.DataFrame, cols: list[str]):
         self.cols = cols
         self.nodes = nodes
-        self.trees = [{c: t[c].to_numpy() for c in ("feature", "threshold", "left", "value")} for _, t in nodes.groupby("tree")]
+        self.trees = [{c: t[c].to_numpy() for c in ("feature", "threshold", "left", "value", "weight")} for _, t in nodes.groupby("tree")]
 
     def score(self, df: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add score = P(y=1) and pred = score ≥ threshold."""

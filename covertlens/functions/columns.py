@@ -89,3 +89,16 @@ def verdict_band(delta: Column) -> Column:
         .when(a < 0.474, "medium")
         .otherwise("large")
     )
+
+
+def capture_micros(text: Column, slashes: bool = False) -> Column:
+    """Microseconds since 1970 of a capture time, read as UTC whatever the session's zone; other text gives null.
+
+    Times are written as date and time or as epoch seconds; with ``slashes`` also as month/day/year and time.
+    """
+    if slashes:
+        text = F.regexp_replace(text, r"^(\d{2})/(\d{2})/(\d{4}) ", "$3-$1-$2 ")
+    dated = text.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$")
+    date = F.when(dated, F.unix_micros(F.try_to_timestamp(F.concat(text, F.lit("Z")))))
+    seconds = F.when(text.rlike(r"^\d+(\.\d+)?$"), text.try_cast("decimal(30,6)"))
+    return F.coalesce(date, (seconds * 1_000_000).try_cast("long"))

@@ -10,8 +10,9 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covertlens.detectors.attribution import explain
 from covertlens.detectors.boosted import BoostedDetector
-from covertlens.detectors.cv import (CV_RUNS, DATASET_COLUMNS, cross_validate, cv_frame, fit_transfer,
+from covertlens.detectors.cv import (DATASET_COLUMNS, cross_validate, cv_frame, dataset_rows, fit_transfer,
                                      fold_metric_table, parallel_map, write_experiment)
 from covertlens.detectors.isolation import IsolationForestDetector
 from covertlens.detectors.prep import ALL, fit_params, params_rows, transform
@@ -140,8 +141,6 @@ def boosted_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gain share of every feature in the boosted detector fitted on each full dataset."""
-    from covertlens.detectors.cv import dataset_rows
-
     def one(ds: str):
         cols = DATASET_COLUMNS[ds]
         frame = dataset_rows(spark, data_dir, ds).select("record_id", *cols, "y").cache()
@@ -157,9 +156,42 @@ def boosted_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "dataset string, feature string, importance double, rank int")
 
 
+def shap_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to every record's log-odds of attack, by a boosted detector fitted on each full dataset."""
+    def one(ds: str) -> DataFrame:
+        cols = DATASET_COLUMNS[ds]
+        frame = stored(dataset_rows(spark, data_dir, ds).select("record_id", *cols, "y"), f"explained-{ds}")
+        params = fit_params(frame, cols, None)
+        model = make_detector("boosted", frame).fit(transform(frame, params, cols, fit_group=ALL), cols)
+        kept = frame.select("record_id", F.array(*cols).alias("values"), *cols)
+        explained = explain(model, transform(kept, params, cols, fit_group=ALL))
+        log_odds = F.col("base_value") + F.aggregate("attributions", F.lit(0.0), lambda total, a: total + a)
+        each = explained.select("record_id", "base_value", log_odds.alias("log_odds"), F.posexplode(
+            F.arrays_zip("values", "attributions")).alias("at", "each"))
+        return each.select(F.lit(ds).alias("dataset"), "record_id", F.array(*map(F.lit, cols))[F.col("at")].alias("feature"),
+                           F.col("each.values").alias("value"), F.col("each.attributions").alias("attribution"), "base_value",
+                           "log_odds", (F.col("log_odds") >= 0).cast("int").alias("pred"))
+
+    return _union(parallel_map(spark, one, DATASETS))
+
+
 CONTAMINATIONS = [0.05, 0.1, 0.2, 0.3]
 
 
+def sweep_contaminations(frame: DataFrame, cols: list[str], name: str) -> DataFrame:
+    """Mean fold recall, f1 and fpr of the isolation forest on ``frame`` per contamination setting."""
+    def thresholds(f, model, train):
+        return model.quantile_thresholds(train, [1.0 - c for c in CONTAMINATIONS])
+
+    det = make_detector("isolation")
+    scored, extras = cross_validate(frame, cols, lambda f: det, name, after_fit=thresholds)
+    thr = frame.sparkSession.createDataFrame([(int(f), float(c), float(t)) for f, ts in extras.items()
+                                              for c, t in zip(CONTAMINATIONS, ts)], "fold int, contamination double, thr double")
+    preds = scored.join(F.broadcast(thr), "fold").withColumn("pred", (F.col("score") > F.col("thr")).cast("int"))
+    per = confusion_metrics(preds, ["contamination", "fold"])
+    return per.groupBy("contamination").agg(F.avg("recall").alias("recall"), F.avg("f1").alias("f1"), F.avg("fpr").alias("fpr"))
+
+
 def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fold recall, f1 and fpr of the isolation forest per contamination setting.
 
@@ -169,21 +201,9 @@ def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     def one(ds: str) -> DataFrame:
         frame = cv_frame(spark, data_dir, ds).cache()
-        det = make_detector("isolation")
-
-        def thresholds(f, model, train):
-            return model.quantile_thresholds(train, [1.0 - c for c in CONTAMINATIONS])
-
-        scored, extras = cross_validate(frame, DATASET_COLUMNS[ds], lambda f: det, f"contamination-{ds}",
-                                        after_fit=thresholds)
-        thr = spark.createDataFrame([(int(f), float(c), float(t)) for f, ts in extras.items()
-                                     for c, t in zip(CONTAMINATIONS, ts)], "fold int, contamination double, thr double")
-        preds = scored.join(F.broadcast(thr), "fold").withColumn(
-            "pred", (F.col("score") > F.col("thr")).cast("int"))
-        per = confusion_metrics(preds, ["contamination", "fold"])
+        swept = sweep_contaminations(frame, DATASET_COLUMNS[ds], f"contamination-{ds}")
         frame.unpersist()
-        return per.groupBy("contamination").agg(F.avg("recall").alias("recall"), F.avg("f1").alias("f1"),
-                                                F.avg("fpr").alias("fpr")).withColumn("dataset", F.lit(ds))
+        return swept.withColumn("dataset", F.lit(ds))
 
     out = _union(parallel_map(spark, one, DATASETS))
     return out.select("dataset", "contamination", "recall", "f1", "fpr")
@@ -191,8 +211,17 @@ def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- transfer ----------------------------------------------------------------------------------------
 
+_CELLS: dict[tuple, str] = {}  # where this application's transfer cells are stored
+
+
 def _transfer_cells(spark: SparkSession, data_dir: str, model: str, cols: list[str], tag: str) -> DataFrame:
-    """Transfer cells (lexical→flow, flow→lexical) of one model on ``cols``."""
+    """Transfer cells (lexical→flow, flow→lexical) of one model on ``cols``.
+
+    Fitted once per application and folder of tables, then read from where they are stored.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, model, tag)
+    if key in _CELLS:
+        return spark.read.parquet(_CELLS[key])
     frames = {ds: cv_frame(spark, data_dir, ds).cache() for ds in DATASETS}
 
     def one(direction):
@@ -204,6 +233,7 @@ def _transfer_cells(spark: SparkSession, data_dir: str, model: str, cols: list[s
     cells = _union(parallel_map(spark, one, [("lexical", "flow"), ("flow", "lexical")]))
     path = new_output_path(spark, f"transfer-{model}-{tag}")
     cells.write.parquet(path)
+    _CELLS[key] = path
     for f in frames.values():
         f.unpersist()
     return spark.read.parquet(path)
@@ -399,8 +429,6 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from covertlens.detectors.neural import NeuralDetector
     from covertlens.detectors.reconstruction import ReconstructionDetector
-    from covertlens.detectors.cv import dataset_rows
-
     def one(ds: str):
         cols = DATASET_COLUMNS[ds]
         frame = dataset_rows(spark, data_dir, ds).select("record_id", *cols, "y").cache()

@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from covertlens.functions.columns import lexical_subclass
+from covertlens.functions.columns import capture_micros, lexical_subclass
 from covertlens.sources.lexical import read_dns_queries
 from covertlens.sources.scores import distinct_scores, read_score_runs
 
 GAP_MICROS = 3_600_000_000
 
 
-def capture_micros(text: Column) -> Column:
-    """Microseconds since 1970 of a capture time: date and time text, or epoch seconds; else null."""
-    date = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"), F.unix_micros(F.try_to_timestamp(text)))
-    epoch = F.when(text.rlike(r"^\d+(\.\d+)?$"), (text.cast("decimal(30,6)") * 1_000_000).cast("long"))
-    return F.coalesce(date, epoch)
-
-
 def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lexical run's alerts as incidents per second-level name.
 

@@ -8,7 +8,6 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covertlens.functions.columns import FLOW_FILE_CLASS
 from covertlens.plans.framing import FRAMINGS, framed
 from covertlens.schema import (FAMILIES, FAMILY, FLOW_RAW_COLUMNS, LEXICAL_RAW_COLUMNS, MODES, dropped_columns,
                                mode_columns, validate_features)
@@ -18,6 +17,7 @@ from covertlens.sources.flows import flow_identifier_frame as _flow_identifier_f
 from covertlens.sources.lexical import (labelled_lexical, lexical_leakage_frame as _leakage, read_dns_queries,
                                         require_rows, validate_lexical)
 
+RAW_TABLES = {"lexical": "dns_queries", "flow": "doh_flows"}
 DEFAULT_CONFIG = Path(__file__).resolve().parent.parent / "conf" / "eda.toml"
 
 
@@ -61,7 +61,7 @@ def flow_identifier_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_columns_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provenance: the columns of each source's files that harmonising drops, with the reason."""
     rows = []
-    for dataset, table in (("lexical", "dns_queries"), ("flow", "doh_flows")):
+    for dataset, table in RAW_TABLES.items():
         columns = spark.read.parquet(f"{data_dir}/{table}.parquet").columns
         rows += [(dataset, *dropped) for dropped in dropped_columns(dataset, columns)]
     return spark.createDataFrame(rows, "dataset string, column_name string, is_identifier boolean, reason string")
@@ -101,7 +101,8 @@ def eda_summary(spark: SparkSession, data_dir: str, config_path: str | None = No
                 null_aggs.append(F.sum(cells).cast("long").alias(f"null_{fam}"))
             else:
                 null_aggs.append(F.lit(None).cast("long").alias(f"null_{fam}"))
-        dropped = sorted(c for c, _, _ in dropped_columns(dataset))
+        columns = spark.read.parquet(f"{data_dir}/{RAW_TABLES[dataset]}.parquet").columns
+        dropped = sorted(c for c, _, _ in dropped_columns(dataset, columns))
         parts.append(projected.agg(
             F.count(F.lit(1)).alias("n_rows"), F.avg("y").alias("positive_rate"), *null_aggs
         ).select(F.lit(dataset).alias("dataset"), "n_rows", "positive_rate",
@@ -137,7 +138,3 @@ def header_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
              .when(n_fields < n_expected, "missing_columns")
              .otherwise("other"))
     return files.select("file_path", "dataset", n_fields.cast("int").alias("n_fields"), issue.alias("issue"))
-
-
-def flow_file_names() -> list[str]:
-    return list(FLOW_FILE_CLASS)
