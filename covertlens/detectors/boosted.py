@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from covertlens.operators.ranking import bounded_sample
+from covertlens.operators.ranking import bounded_slices
 from covertlens.session import ship_package
 
 NODES = "tree int, feature int, threshold double, left int, value double, gain double, weight double"
@@ -113,8 +113,7 @@ class BoostedDetector:
 
     def fit(self, train: DataFrame, cols: list[str]) -> BoostedModel:
         ship_package(train.sparkSession)
-        rows = bounded_sample(train.select("record_id", *cols, "y"), "y", self.fit_rows * self.most_slices, self.seed)
-        slices = min(self.most_slices, max(1, -(-rows.count() // self.fit_rows)))
+        dealt, slices = bounded_slices(train.select("record_id", *cols, "y"), "y", self.fit_rows, self.most_slices, self.seed)
 
         def grow(pdf: pd.DataFrame) -> pd.DataFrame:
             pdf = pdf.sort_values(["record_id", *cols])  # the same trees however the rows arrive
@@ -123,7 +122,6 @@ class BoostedDetector:
             return nodes.assign(tree=nodes["tree"] * slices + pdf["slice"].iloc[0], value=nodes["value"] / slices)[
                 ["tree", "feature", "threshold", "left", "value", "gain", "weight"]]
 
-        dealt = rows.withColumn("slice", F.pmod(F.xxhash64(F.lit(self.seed), "record_id"), F.lit(slices)).cast("int"))
         nodes = dealt.groupBy("slice").applyInPandas(grow, NODES).toPandas()
         return BoostedModel(nodes.sort_values("tree", kind="stable", ignore_index=True), cols)
 

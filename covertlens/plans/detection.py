@@ -420,31 +420,18 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learning curves from one full-data fit per dataset.
+    """Learning curves per epoch, from one full-data fit per dataset.
 
-    neural: validation average precision per training round; reconstruction:
-    mean training reconstruction error of benign rows per bottleneck width
-    (the linear model's counterpart of an epoch curve).
+    neural: average precision on held-back rows; reconstruction: error on the benign training rows.
     Output: model, dataset, step, metric, value.
     """
-    from covertlens.detectors.neural import NeuralDetector
-    from covertlens.detectors.reconstruction import ReconstructionDetector
-    def one(ds: str):
+    def one(job: tuple[str, str]) -> list[tuple]:
+        ds, model = job
         cols = DATASET_COLUMNS[ds]
-        frame = dataset_rows(spark, data_dir, ds).select("record_id", *cols, "y").cache()
-        params = fit_params(frame, cols, None)
-        train = transform(frame, params, cols, fit_group=ALL)
-        rows = [("neural", ds, e, "val_pr_auc", ap) for e, ap in NeuralDetector().fit(train, cols).history]
-        train = stored(train, "history-rows")
+        frame = stored(dataset_rows(spark, data_dir, ds).select("record_id", *cols, "y"), "history-rows")
+        train = transform(frame, fit_params(frame, cols, None), cols, fit_group=ALL)
+        metric = {"neural": "val_pr_auc", "reconstruction": "train_mse"}[model]
+        return [(model, ds, epoch, metric, value) for epoch, value in make_detector(model).fit(train, cols).history]
 
-        def width(k: int) -> tuple:
-            model = ReconstructionDetector(bottleneck=k).fit(train, cols)
-            err = model.score(train.where(F.col("y") == 0)).agg(F.avg("score")).first()[0]
-            return "reconstruction", ds, k, "train_mse", float(err or 0.0)
-
-        rows += parallel_map(spark, width, list(range(1, len(cols))))
-        frame.unpersist()
-        return rows
-
-    rows = [r for part in parallel_map(spark, one, DATASETS) for r in part]
+    rows = [r for part in parallel_map(spark, one, [(ds, m) for ds in DATASETS for m in ("neural", "reconstruction")]) for r in part]
     return spark.createDataFrame(rows, "model string, dataset string, step int, metric string, value double")
