@@ -117,7 +117,8 @@ class AlignedBlock:
         encoder, pieces = piece_encoder(model)
         self.a = Tokens(*encode_words(words, ranks), byte_sizes)
         found = encoder.encode([w or " " for w in words], num_threads=1) if words else []
-        found = [ids if w else ids[:0] + [encoder.piece_to_id("▁")] for w, ids in zip(words, found, strict=True)]
+        if "" in words:  # the encoder gives nothing for an empty text, but here it is a space
+            found[words.index("")] = [encoder.piece_to_id("▁")]
         self.b = Tokens(np.fromiter(chain.from_iterable(found), np.int64), np.fromiter(map(len, found), np.int64, len(found)),
                         np.fromiter(map(len, pieces), np.int64))
         whole = np.ones(len(words), bool)
@@ -150,9 +151,10 @@ class AlignedBlock:
         n_links = self.groups[2] * self.groups[4]
         single = [f"{pair >> 32}|{pair & 0xFFFFFFFF}" for pair in self.pairs.tolist()]
         groups = [single[k] for k in self.pair[np.cumsum(n_links) - n_links].tolist()]  # right where a group has one link
-        for k in np.flatnonzero(n_links > 1).tolist():
-            _, i, n, j, m = self.groups[:, k].tolist()
-            groups[k] = "|".join(",".join(map(str, ids.tolist())) for ids in (self.a.ids[i:i + n], self.b.ids[j:j + m]))
+        a, b = self.a.ids.tolist(), self.b.ids.tolist()
+        several = np.flatnonzero(n_links > 1)
+        for k, i, n, j, m in zip(several.tolist(), *self.groups[1:, several].tolist(), strict=True):
+            groups[k] = f"{','.join(map(str, a[i:i + n]))}|{','.join(map(str, b[j:j + m]))}"
         word_ends = np.cumsum(np.bincount(self.groups[0], minlength=self.n_words)).tolist()
         written = [";".join(groups[start:end]) for start, end in zip([0, *word_ends], word_ends)]
         ends = np.cumsum(np.bincount(self.text, minlength=self.n_texts)).tolist()
