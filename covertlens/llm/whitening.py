@@ -33,6 +33,7 @@ from covertlens.session import ship_package, stored
 
 COMPONENTS = 4
 SCALE = 256
+TASK_BYTES = 4 << 20  # of vectors in a task of a product
 RESIDUAL = 2e-14  # of the largest eigenvalue
 INNER_STEPS = 3
 FIRST_WIDTH = 10  # of the basis, for each component
@@ -56,15 +57,15 @@ def whole_vectors(embeddings: DataFrame) -> DataFrame:
     return rows.filter(F.size("x") == (most["length"] if most else 0))
 
 
-def as_blocks(vectors: DataFrame) -> RDD:
-    """The vectors as numpy matrices that executors keep, so that each of many products costs one short job."""
+def as_blocks(vectors: DataFrame, tasks: int) -> RDD:
+    """The vectors as numpy matrices that executors keep, so that each of many products costs one short job of ``tasks`` tasks."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 x = _matrix(batch.column("x"))
                 yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()), pa.array([x.shape[1]])], ["x", "size"])
 
-    packed = vectors.select("x").mapInArrow(pack, "x binary, size long").rdd
+    packed = vectors.select("x").coalesce(tasks).mapInArrow(pack, "x binary, size long").rdd
     return packed.map(lambda r: np.frombuffer(r["x"], np.int64).reshape(-1, r["size"])).persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -148,10 +149,10 @@ def whiten(embeddings: DataFrame, components: int = COMPONENTS) -> DataFrame:
     ship_package(spark)
     rows = whole_vectors(embeddings)
     fit = stored(rows.select("x").distinct(), "distinct-vectors")
-    n = fit.count()
+    n, size = fit.agg(F.count("*"), F.max(F.size("x"))).first()
     if not n:
         return spark.createDataFrame([], WHITENED)
-    blocks = as_blocks(fit)
+    blocks = as_blocks(fit, -(-8 * n * size // TASK_BYTES))
     sums = summed(blocks, lambda x: x.sum(0))
     mean = sums / n
 
