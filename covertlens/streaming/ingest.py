@@ -36,7 +36,7 @@ def stream_path(path: str) -> str:
     return path
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
     if not spark.conf.get(STATE_PROVIDER_KEY, None):
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
@@ -58,7 +58,7 @@ def flow_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
 
 def start_ingest(frame: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append the de-duplicated stream to ``table``; restart state lives in ``checkpoint``."""
-    _use_rocksdb(frame.sparkSession)
+    use_rocksdb(frame.sparkSession)
     writer = (frame.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
