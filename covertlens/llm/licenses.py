@@ -56,9 +56,10 @@ FREEDOM = {
     "agpl": 0.2, "apache": 0.9, "bsd": 0.9, "cc-by": 0.8, "cc-by-nc": 0.2, "cc-by-nd": 0.1, "cc-by-sa": 0.5, "cc0": 1.0,
     "epl": 0.5, "gpl": 0.3, "lgpl": 0.5, "mit": 0.9, "mpl": 0.6, "proprietary": 0.0, "public-domain": 1.0,
 }
+UNKNOWN = 0.5
 BINDING = {"or": 1, "and": 2, "with": 3}
 EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\n]*)", re.IGNORECASE | re.ASCII)
-TOKEN = re.compile(r"[()]|[a-z0-9.+-]+")
+TOKEN = re.compile(r"[ \t]*([()]|[a-z0-9](?:[a-z0-9.:+-]*[a-z0-9+])?)", re.IGNORECASE | re.ASCII)
 
 # Word characters keep their byte, with A-Z in lower case; all others become spaces.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -87,42 +88,64 @@ def licence_label(identifier: str) -> str:
     return max((x for x in FREEDOM if re.match(rf"{x}(?![a-z])", identifier)), key=len, default=identifier)
 
 
-def evaluate(expression: str) -> tuple[set[str], float]:
-    """Labels of a licence expression, and how freely it lets a text be reused."""
+def licence_expression(text: str) -> str:
+    """The licence expression that ``text`` begins with, up to where the grammar allows no more."""
+    depth = at = end = 0
+    operand = True  # whether a licence may come next, or an operator
+    before = ""
+    while match := TOKEN.match(text, at):
+        token, at = match[1].lower(), match.end()
+        opens = token == "(" and before != "with"
+        closes = token == ")" and depth > 0
+        licence = token not in BINDING and token not in "()"
+        if not (opens or licence if operand else closes or token in BINDING):
+            break
+        depth += opens - closes
+        operand = opens or token in BINDING
+        before = token
+        if not operand:
+            end = at
+        if token not in "()" and text[at:at + 1] not in ("", " ", "\t", "(", ")"):
+            break
+    return text[:end].strip()
+
+
+def evaluate(expression: str) -> tuple[set[str], float | None]:
+    """Labels of a licence expression, and how freely it lets a text be reused; None if its licences are all unknown."""
     labels: set[str] = set()
-    values: list[float] = []
+    values: list[float | None] = []
     operators: list[str] = []
-    exception = False
 
     def apply() -> None:
         operator, right, left = operators.pop(), values.pop(), values.pop()
-        values.append({"or": max, "and": min, "with": lambda a, _: (1 + a) / 2}[operator](left, right))
-
-    try:
-        for token in TOKEN.findall(expression.lower()):
-            if token == "(":
-                operators.append(token)
-            elif token == ")":
-                while operators[-1] != "(":
-                    apply()
-                operators.pop()
-            elif token in BINDING:
-                while operators and BINDING.get(operators[-1], 0) >= BINDING[token]:
-                    apply()
-                operators.append(token)
-                exception = token == "with"
-            elif exception:
-                values.append(1.0)
-                exception = False
-            else:
-                labels.add(licence_label(token))
-                values.append(FREEDOM.get(licence_label(token), 0.0))
-        while operators:
+        if operator == "with":
+            values.append(None if left is None else (1 + left) / 2)
+        else:
+            known = [x for x in (left, right) if x is not None]
+            values.append((max if operator == "or" else min)(known, default=None))
+
+    for token in TOKEN.findall(licence_expression(expression).lower()):
+        if token == "(":
+            operators.append(token)
+        elif token == ")":
+            while operators[-1] != "(":
+                apply()
+            operators.pop()
+        elif token in BINDING:
+            while operators and BINDING.get(operators[-1], 0) >= BINDING[token]:
+                apply()
+            operators.append(token)
+        elif operators[-1:] == ["with"]:
+            values.append(None)  # an exception, not a licence
+        else:
+            labels.add(licence_label(token))
+            values.append(FREEDOM.get(licence_label(token)))
+    while operators:
+        if operators[-1] == "(":
+            operators.pop()
+        else:
             apply()
-        [value] = values
-    except (IndexError, KeyError, ValueError):
-        value = min((FREEDOM.get(x, 0.0) for x in labels), default=0.0)
-    return labels, value
+    return labels, values[0] if values else 0.0
 
 
 def scan_text(text: str) -> dict[str, object]:
@@ -141,16 +164,19 @@ def scan_text(text: str) -> dict[str, object]:
             labels.add(NOTICES[phrase])
         else:
             tagged = True
-    values = [FREEDOM[x] for x in base | labels]
+    values: list[float | None] = [FREEDOM[x] for x in base | labels]
     if tagged:
         for match in EXPRESSION.finditer(text):
-            named, value = evaluate(match[1])
-            expressions.append(match[1].strip())
-            labels |= named
-            values.append(value)
+            expression = licence_expression(match[1])
+            expressions.append(expression)
+            if expression:
+                named, value = evaluate(expression)
+                labels |= named
+                values.append(value)
+    known = [x for x in values if x is not None]
     return {"n_words": len(words), "n_base": len(places), "first_word": min(places, default=None),
             "last_word": max(places, default=None), "base_labels": ",".join(sorted(base)),
-            "labels": ",".join(sorted(base | labels)), "score": min(values, default=0.0), "expressions": expressions}
+            "labels": ",".join(sorted(base | labels)), "score": min(known, default=UNKNOWN if labels else 0.0), "expressions": expressions}
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

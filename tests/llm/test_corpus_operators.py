@@ -64,6 +64,16 @@ def test_licence_expressions(expression, labels, value):
     assert licenses.evaluate(expression) == (labels, pytest.approx(value))
 
 
+@pytest.mark.parametrize(("line", "expression", "labels", "score"), [
+    ("<!-- SPDX-License-Identifier: MIT -->", "MIT", "mit", 0.9), ("/* spdx-license-identifier: (MIT OR GPL-2.0+) */", "(MIT OR GPL-2.0+)", "gpl,mit", 0.9),
+    ("SPDX-License-Identifier: MIT. See the file for more", "MIT", "mit", 0.9), ("SPDX-License-Identifier: MIT (see the file)", "MIT", "mit", 0.9),
+    ("SPDX-License-Identifier: ISC", "ISC", "isc", licenses.UNKNOWN), ("SPDX-License-Identifier: ISC AND GPL-2.0 AND", "ISC AND GPL-2.0", "gpl,isc", 0.3),
+    ("MIT License. SPDX-License-Identifier: --", "", "mit", 0.9)])
+def test_licence_expressions_end_with_their_grammar(line, expression, labels, score):
+    found = licenses.scan_text(line)
+    assert (found["expressions"], found["labels"], found["score"]) == ([expression], labels, score)
+
+
 def test_shards_balance_bytes_and_keep_copies_together(docs, texts):
     rows = _by_id(sharding.assign_shards(docs, 4))
     sizes, slots, shard_of = Counter(), {}, {}
