@@ -135,5 +135,6 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed(docs: DataFrame) -> DataFrame:
     """The documents that the mix takes, each as often as it is taken; rows that share a ``doc_id`` equally often."""
     copies = mix_sources(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.min("copies").alias("copies")).filter("copies > 0")
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"]))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*(docs[c] for c in docs.columns)))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return (rows.join(copies, rows["doc_id"].eqNullSafe(copies["taken_id"]))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))

@@ -34,6 +34,7 @@ from covertlens.session import ship_package, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
+NO_ID = -(1 << 63)
 NODE_SIZE = 4096
 FAN_OUT = 16
 SEED = 42
@@ -218,23 +219,24 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Fingerprint and component of every document: doc_id, print, component_id."""
+    """Fingerprint and component of every document: doc_id, text_id (a hash of the text), print, component_id."""
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([simhash(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(prints.view(np.int64)), pa.array(gray_rank(prints).view(np.int64))],
-                ["doc_id", "print", "gray"])
+                [batch.column("doc_id"), batch.column("text_id"), pa.array(prints.view(np.int64)), pa.array(gray_rank(prints).view(np.int64))],
+                ["doc_id", "text_id", "print", "gray"])
 
     ship_package(docs.sparkSession)
-    marked = stored(docs.select("doc_id", "text").mapInArrow(fingerprints, "doc_id long, print long, gray long"), "fingerprints")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+    marked = stored(texts.mapInArrow(fingerprints, "doc_id long, text_id long, print long, gray long"), "fingerprints")
     prints = stored(marked.groupBy("print", "gray").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
     roots = connected(print_links(prints, max_bits))
     placed = (prints.join(roots.withColumnRenamed("node", "print"), "print", "left")
               .withColumn("root", F.coalesce("root", "print")))
     heads = placed.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     return (marked.join(placed.select("print", "root"), "print").join(heads, "root")
-            .select("doc_id", "print", "component_id"))
+            .select("doc_id", "text_id", "print", "component_id"))
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,6 +246,14 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each component; fully repeated rows become one."""
-    copies = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).distinct()
+    """The document with the smallest ``doc_id`` of each component.
+
+    Rows that share their id and text become one.  Rows without an id go if
+    their component has a document with one.  Only repeated rows are moved.
+    """
+    extra = (near_duplicates(docs).groupBy("doc_id", "text_id")
+             .agg(F.bool_or(~F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("copy"), F.count("*").alias("n")).filter("copy or n > 1"))
+    extra = stored(extra.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text_id", "copy"), "extra-documents")
+    rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("text_id"), F.struct("*").alias("row"))
+    repeated = rows.join(extra.filter("not copy"), ["id", "text_id"], "left_semi").dropDuplicates(["id", "text_id"])
+    return rows.join(extra, ["id", "text_id"], "left_anti").unionByName(repeated).select("row.*")

@@ -296,6 +296,20 @@ def test_empty_tables(docs, spark):
     assert chat.format_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
 
+def test_filters_take_any_other_columns(spark, docs):
+    wide = docs.selectExpr("*", "1 as copies", "2 as copy", "map('k', doc_id) as row", "3 as text_id", "4 as id", "5 as n")
+    for stage in (quality.keep_good, simhash.drop_near_duplicates, mixing.mixed):
+        found = stage(wide.unionByName(wide.limit(10)))
+        assert found.columns == wide.columns and found.filter("copy <> 2 or row['k'] <> doc_id").count() == 0 < found.count()
+
+
+def test_near_duplicates_go_by_text_and_not_by_id(spark):
+    text, other = "one two three four five six", "seven eight nine ten eleven twelve"
+    rows = [(1, text), (2, text), (2, other), (2, other), (None, other), (None, "alone"), (None, "alone")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, text), (2, other), (None, "alone")]
+
+
 def test_filters_keep_columns_and_repeated_ids(spark, docs):
     twice = docs.unionByName(docs.limit(40))
     for stage in (quality.keep_good, simhash.drop_near_duplicates, mixing.mixed):
