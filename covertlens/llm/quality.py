@@ -29,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covertlens.session import ship_package, stored
@@ -41,6 +41,7 @@ MOST_REPEATED_PERCENT = 50
 BAND_WIDTH = 11.0
 LEAST_WIDTH = 0.25
 HELD_WORDS = 1_000_000
+WORD_BITS = 19  # 2^19 words of 64 bits
 GAP = 32  # the byte between words
 NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 
@@ -172,11 +173,28 @@ def measure(texts: DataFrame, models: dict[str | None, KneserNey]) -> DataFrame:
     return texts.select("text_id", "lang", "text").mapInArrow(rules, RULES)
 
 
+def each_text_once(rows: DataFrame) -> DataFrame:
+    """``rows`` without the copies of a ``text_id``; texts without copies stay where they are.
+
+    The ids that occur twice or more set bits of a table with a fixed size.  Only
+    rows whose id has its bit set, by a copy or by chance, are shuffled and compared.
+    """
+    def word(text_id: str) -> Column:
+        return F.shiftrightunsigned(text_id, 64 - WORD_BITS)
+
+    repeated = rows.groupBy("text_id").agg(F.count("*").alias("n")).filter("n > 1")
+    bits = repeated.groupBy(word("text_id").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(text_id & 63))")).alias("bits"))
+    bits = stored(bits, "repeated-texts")
+    marked = rows.join(F.broadcast(bits), word("text_id") == F.col("word"), "left")
+    is_set = F.coalesce(F.expr("getbit(bits, int(text_id & 63))") == 1, F.lit(False))
+    return marked.filter(~is_set).select(rows.columns).unionByName(marked.filter(is_set).select(rows.columns).dropDuplicates(["text_id"]))
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """The rules' counts for every document, ``base_failed``, and ``kept``."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", "lang", text.alias("text"), F.xxhash64(F.isnull("lang"), "lang", text).alias("text_id"))
-    texts = stored(rows.drop("doc_id").dropDuplicates(["text_id"]), "distinct-texts")
+    texts = each_text_once(rows.drop("doc_id"))
     measured = stored(measure(texts, train(texts)), "quality-rules")
     base_failed = ((F.col("n_words") < FEWEST_WORDS)
                    | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))

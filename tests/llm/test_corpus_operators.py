@@ -134,6 +134,13 @@ def test_byte_planes_restore_ids():
     assert token_files.from_planes(token_files.to_planes(b"")) == b""
 
 
+def test_each_text_stays_once_also_where_bits_collide(spark, monkeypatch):
+    monkeypatch.setattr(quality, "WORD_BITS", 2)
+    rows = spark.range(3000).selectExpr("xxhash64(id % 2500) as text_id", "string(id % 2500) as text")
+    found = [r.text for r in quality.each_text_once(rows).collect()]
+    assert len(found) == 2500 == len(set(found))
+
+
 def test_quality_counts_and_verdicts(docs, texts):
     rows = _by_id(quality.judge(docs))
     for k, text in enumerate(texts):
