@@ -17,53 +17,48 @@ def scored(spark, y, score, pred=None):
 
 
 def test_confusion_and_rates(spark):
-    df = scored(spark, [0, 0, 0, 0, 1, 1, 1, 1], [.1, .2, .3, .4, .6, .7, .8, .9], [0, 0, 1, 1, 1, 1, 0, 0])
+    cells = [(0, 0)] * 5 + [(0, 1)] * 2 + [(1, 0)] * 3 + [(1, 1)] * 6  # (y, pred)
+    df = scored(spark, [y for y, _ in cells], [0.5] * len(cells), [p for _, p in cells])
     r = confusion_metrics(df, ["run_id"]).first()
-    assert (r["tn"], r["fp"], r["fn"], r["tp"]) == (2, 2, 2, 2)
-    for m in ("precision", "recall", "f1", "fpr"):
-        assert r[m] == pytest.approx(0.5)
-    k = ranking_metrics(df, ["run_id"]).first()
-    assert k["pr_auc"] == pytest.approx(1.0)
-    assert k["roc_auc"] == pytest.approx(1.0)
+    assert (r["tn"], r["fp"], r["fn"], r["tp"]) == (5, 2, 3, 6)
+    assert (r["precision"], r["recall"], r["f1"], r["fpr"]) == pytest.approx((6 / 8, 6 / 9, 12 / 17, 2 / 7))
 
 
-def test_zero_denominators_are_zero(spark):
-    r = confusion_metrics(scored(spark, [0, 0], [.1, .2]), ["run_id"]).first()
-    assert r["precision"] == 0.0 and r["recall"] == 0.0 and r["f1"] == 0.0
+def test_rates_without_attacks_are_zero(spark):
+    r = confusion_metrics(scored(spark, [0] * 3, [0.3] * 3), ["run_id"]).first()
+    assert r["precision"] == r["recall"] == r["f1"] == r["fpr"] == 0.0
 
 
-SWEEP_Y = [1, 1, 1, 1, 0, 0, 0, 0]
-SWEEP_S = [.9, .8, .6, .4, .7, .3, .2, .1]
+# Four attacks, then three benign records; two attacks tie with a benign record.
+TIED_Y = [1, 1, 1, 1, 0, 0, 0]
+TIED_SCORES = [0.88, 0.61, 0.61, 0.33, 0.61, 0.47, 0.12]
 
 
-def test_average_precision_and_roc_hand_values(spark):
-    k = ranking_metrics(scored(spark, SWEEP_Y, SWEEP_S), ["run_id"]).first()
-    assert k["pr_auc"] == pytest.approx(0.8875)
-    assert k["roc_auc"] == pytest.approx(0.875)
+def test_areas_count_ties(spark):
+    k = ranking_metrics(scored(spark, TIED_Y, TIED_SCORES), ["run_id"]).first()
+    # Falling scores with attacks: 1 of 1, then 3 of 4, then 4 of 6 records are attacks.
+    assert k["pr_auc"] == pytest.approx(1 / 4 * 1 + 2 / 4 * 3 / 4 + 1 / 4 * 4 / 6)
+    # Benign records beaten by each attack, a tie counting half.
+    assert k["roc_auc"] == pytest.approx((3 + 2.5 + 2.5 + 1) / 12)
 
 
-def test_ranking_one_class_is_null(spark):
-    k = ranking_metrics(scored(spark, [1, 1], [.3, .4]), ["run_id"]).first()
-    assert k["pr_auc"] is None and k["roc_auc"] is None
+def test_areas_need_both_classes(spark):
+    k = ranking_metrics(scored(spark, [0, 0, 0], [0.2, 0.2, 0.9]), ["run_id"]).first()
+    assert (k["n_positive"], k["n_negative"], k["pr_auc"], k["roc_auc"]) == (0, 3, None, None)
 
 
-def test_threshold_sweep_hand_values(spark):
-    rows = {round(r["threshold"], 2): r for r in threshold_sweep(scored(spark, SWEEP_Y, SWEEP_S), ["run_id"]).collect()}
-    assert len(rows) == 91
-    assert (rows[0.5]["recall"], rows[0.5]["precision"], rows[0.5]["fpr"]) == pytest.approx((0.75, 0.75, 0.25))
-    assert (rows[0.75]["recall"], rows[0.75]["precision"], rows[0.75]["fpr"]) == pytest.approx((0.5, 1.0, 0.0))
+def test_threshold_sweep_includes_scores_at_the_threshold(spark):
+    rows = {round(100 * r["threshold"]): r for r in threshold_sweep(scored(spark, TIED_Y, TIED_SCORES), ["run_id"]).collect()}
+    assert sorted(rows) == list(range(5, 96))
+    counts = {t: tuple(rows[t][c] for c in ("tn", "fp", "fn", "tp")) for t in (12, 13, 61, 62, 89)}
+    assert counts == {12: (0, 3, 0, 4), 13: (1, 2, 0, 4), 61: (2, 1, 1, 3), 62: (3, 0, 3, 1), 89: (3, 0, 4, 0)}
 
 
-def test_threshold_boundary_is_inclusive(spark):
-    rows = {round(r["threshold"], 2): r for r in threshold_sweep(scored(spark, [1, 0], [0.5, 0.49]), ["run_id"]).collect()}
-    assert rows[0.5]["tp"] == 1 and rows[0.51]["tp"] == 0
-
-
-def test_threshold_choice(spark):
-    sweep = spark.createDataFrame([(1, .3, .9, .5), (1, .5, .75, .25), (1, .75, .5, 0.0)],
+def test_threshold_choice_of_each_run(spark):
+    sweep = spark.createDataFrame([(1, 0.22, 0.97, 0.41), (1, 0.36, 0.91, 0.18), (1, 0.58, 0.64, 0.07), (2, 0.22, 0.93, 0.33), (2, 0.36, 0.88, 0.02)],
                                   "run_id long, threshold double, recall double, fpr double")
-    assert choose_threshold(sweep, 0.6).first()["threshold"] == 0.5
-    assert choose_threshold(sweep, 0.99).count() == 0
+    assert {r["run_id"]: r["threshold"] for r in choose_threshold(sweep, 0.9).collect()} == {1: 0.36, 2: 0.22}
+    assert [r["run_id"] for r in choose_threshold(sweep, 0.95).collect()] == [1]
 
 
 def test_cascade_funnel_laws(spark):
