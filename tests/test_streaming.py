@@ -43,3 +43,11 @@ def test_flow_stream_matches_batch(spark, small_dir):
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
     assert streamed.where(F.col("flow_class") == "doh").count() == 0
+
+
+def test_small_files_share_a_batch(spark, small_dir, tmp_path):
+    raw = spark.read.schema(DNS_QUERIES_SCHEMA).parquet(os.path.join(small_dir, "dns_queries.parquet"))
+    raw.repartition(6).write.parquet(str(tmp_path / "landing" / "dns_queries.parquet"))
+    out = capture_stream_ingest(spark, str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    assert out.count() == labelled_lexical(raw).count()
+    assert len([f for f in os.listdir(tmp_path / "ckpt" / "commits") if f.isdigit()]) == 1
