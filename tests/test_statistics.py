@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from covertlens.functions.pvalues import chi2_sf, mann_whitney_exact_sf, mann_whitney_p
-from covertlens.operators.ordered import class_histogram, exact_quantiles
+from covertlens.operators.ordered import class_histogram, column_quantiles, exact_quantiles
 from covertlens.plans.statistics import mann_whitney
 
 
@@ -98,3 +98,15 @@ def test_exact_quantiles_match_numpy_with_a_hot_value(spark):
     for name, p in (("q1", 0.25), ("med", 0.5), ("q3", 0.75), ("p95", 0.95)):
         assert row[name] == pytest.approx(float(np.quantile(vals, p)), abs=1e-12)
     assert row["n"] == len(vals)
+
+
+def test_column_quantiles_match_numpy_and_take_few_jobs(spark):
+    rng = np.random.default_rng(5)
+    probs = [0.0, 0.5, 0.8, 0.95, 0.9501, 1.0]
+    for values in (rng.random(30_000), np.round(rng.normal(size=5_000), 1), np.full(7, 2.5), np.array([1.0, 4.0])):
+        df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "score double")
+        spark.sparkContext.setJobGroup("quantiles", "quantiles of one column")
+        found = column_quantiles(df, "score", probs)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("quantiles")) <= 16
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert np.allclose(found, np.quantile(values, probs), rtol=1e-12, atol=0)
