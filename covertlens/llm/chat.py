@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from covertlens.session import new_output_path, ship_package, stored
 
 BLOCK_TOKENS = 262_144
+GROUP_BYTES = 16 << 20  # of a row group
 LEARNED_ROLE = "assistant"
 CONTROL = re.compile(r"[\\<>]")
 ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -155,7 +156,10 @@ def write_blocks(leaves: DataFrame, path: str, vocabulary: str) -> None:
         if block.leaves:
             yield block.row()
 
-    leaves.repartitionByRange("path").sortWithinPartitions("path").mapInArrow(blocks, BLOCKS).write.parquet(path)
+    # A block is a row of megabytes.  Parquet holds a row group in memory, by default a hundred rows before it looks
+    # at their size, and readers take a group at once.
+    (leaves.repartitionByRange("path").sortWithinPartitions("path").mapInArrow(blocks, BLOCKS).write
+     .option("parquet.block.size", GROUP_BYTES).option("parquet.page.size.row.check.min", 1).parquet(path))
 
 
 def read_transcript(text: str, loss: list[str]) -> dict[str, object]:

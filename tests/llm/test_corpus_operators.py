@@ -10,6 +10,7 @@ import struct
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -324,3 +325,16 @@ def test_filters_keep_columns_and_repeated_ids(spark, docs):
     assert simhash.drop_near_duplicates(twice).groupBy("doc_id").count().filter("count > 1").count() == 0
     taken = {r.doc_id: r["count"] for r in mixing.mixed(docs).groupBy("doc_id").count().collect()}
     assert taken == {r.doc_id: r.copies for r in mixing.mix_sources(docs).collect() if r.copies}
+
+
+def test_chat_blocks_are_stored_in_small_row_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(chat, "BLOCK_TOKENS", 1000)
+    monkeypatch.setattr(chat, "GROUP_BYTES", 1 << 16)
+    # Made-up chats without shared turns, so that each fills a block.
+    rows = [(c, 0, "user", " ".join(str(c * k) for k in range(1, 3000))) for c in range(1, 41)]
+    _, leaves = chat.leaf_paths(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        chat.write_blocks(leaves, str(tmp_path / "blocks"), f.read())
+    stored = [pq.ParquetFile(f).metadata for f in (tmp_path / "blocks").glob("*.parquet")]
+    assert sum(m.num_rows for m in stored) == 40
+    assert all(m.row_group(k).num_rows <= 4 for m in stored for k in range(m.num_row_groups))
