@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -148,3 +150,14 @@ def test_neural_detector_runs_and_is_reproducible(spark):
     b = det.fit(df, COLS).score(df).select("record_id", "score").toPandas().sort_values("record_id")
     assert ((a["score"] >= 0) & (a["score"] <= 1)).all()
     assert np.allclose(a["score"].to_numpy(), b["score"].to_numpy())
+
+
+def test_space_tree_keeps_few_copies_of_its_sample():
+    from covertlens.detectors.smote import SpaceTree
+
+    x = np.random.default_rng(3).random((40_000, 8))
+    tracemalloc.start()
+    SpaceTree(x, 64)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 5 * x.nbytes
