@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from covertlens.functions.pvalues import chi2_sf, mann_whitney_exact_sf, mann_whitney_p
-from covertlens.operators.ordered import class_histogram, column_quantiles, exact_quantiles
+from covertlens.operators.ordered import class_histogram, column_quantiles, exact_quantiles, group_quantiles
 from covertlens.plans.statistics import mann_whitney
 
 
@@ -110,3 +110,14 @@ def test_column_quantiles_match_numpy_and_take_few_jobs(spark):
         assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("quantiles")) <= 16
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
         assert np.allclose(found, np.quantile(values, probs), rtol=1e-12, atol=0)
+
+
+def test_group_quantiles_match_numpy_and_shuffle_few_rows(spark):
+    rng = np.random.default_rng(6)
+    group, smooth, ties = rng.integers(0, 3, 30_000), rng.normal(size=30_000), rng.integers(0, 4, 30_000).astype(float)
+    rows = zip(group.tolist(), smooth.tolist(), ties.tolist())
+    df = spark.createDataFrame([*((g, a, b, None) for g, a, b in rows), (3, None, 5.0, None)], "g int, a double, b double, c double")
+    for p in (0.0, 0.5, 0.95, 1.0):
+        found = group_quantiles(df, ["g"], ["a", "b", "c"], p)
+        expected = {(g, name): np.quantile(x[group == g], p) for g in range(3) for name, x in (("a", smooth), ("b", ties))} | {(3, "b"): 5.0}
+        assert found == pytest.approx(expected, rel=1e-12)
