@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from covertlens.operators.ranking import (class_rank, exact_sample, half_even_count, holdout_quotas, holdout_split,
-                                          order_key, stratified_folds)
+from covertlens.operators.ranking import (bounded_slices, class_rank, exact_sample, half_even_count, holdout_quotas,
+                                          holdout_split, order_key, stratified_folds)
 
 
 def frame(spark, n=5000, classes=3):
@@ -68,3 +68,11 @@ def test_holdout_exact_size(spark):
     quotas = holdout_quotas({0: 19807, 1: 19807}, 0.2)
     assert sum(quotas.values()) == 7923
     assert all(abs(q - 0.2 * 19807) <= 1 for q in quotas.values())
+
+
+def test_every_slice_has_a_partition_of_its_own(spark):
+    dealt, slices = bounded_slices(frame(spark), "c", 500, 16, 42)
+    places = dealt.select("slice", F.spark_partition_id().alias("at")).groupBy("slice", "at").count().collect()
+    assert slices == 10
+    assert sorted(r["at"] for r in places) == sorted(r["slice"] for r in places) == list(range(10))
+    assert sum(r["count"] for r in places) == 5000
