@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from covertlens.functions.columns import is_finite, verdict_band
 from covertlens.functions.pvalues import chi2_sf_udf, kolmogorov_sf_udf, mann_whitney_p_udf
-from covertlens.operators.ordered import class_histogram, quantile_finish, quantile_parts
+from covertlens.operators.ordered import class_histogram, group_quantiles, quantile_finish, quantile_parts
 from covertlens.plans.frames import FEATURE_INDEX, both_long, dataset_frames, feature_table, long_values
 from covertlens.schema import SHARED_COLUMNS, UNIFIED_COLUMNS
-from covertlens.session import ship_package
+from covertlens.session import ship_package, stored
 
 UNTESTABLE_TWO_CLASS = "untestable (one class entirely NaN on this column)"
 
@@ -276,27 +276,19 @@ def near_constant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                     nd.alias("n_distinct"), (nd <= 1).alias("near_constant"))
 
 
-def _class_long(spark: SparkSession, data_dir: str, finite_only: bool) -> DataFrame:
-    long = both_long(spark, data_dir, flow_columns=UNIFIED_COLUMNS)
-    if finite_only:
-        long = long.where(is_finite(F.col("value")))
-    return long
+def _class_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return both_long(spark, data_dir, flow_columns=UNIFIED_COLUMNS).where(is_finite(F.col("value")))
 
 
 def class_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median per dataset, class and feature (midpoint for even counts)."""
-    long = _class_long(spark, data_dir, finite_only=False)
-    hist = class_histogram(long, ["dataset", "y", "feature"], "value", None)
-    agg = hist.groupBy("dataset", "y", "feature").agg(
-        F.max("tot_all").alias("n"), *quantile_parts("value", "n_all", "n_all_below", "tot_all", 0.5, "median"))
-    frames = dataset_frames(spark, data_dir, flow_columns=UNIFIED_COLUMNS)
-    classes = frames["lexical"][0].select(F.lit("lexical").alias("dataset"), "y").unionByName(
-        frames["flow"][0].select(F.lit("flow").alias("dataset"), "y")).distinct()
-    feats = feature_table(spark, {"lexical": SHARED_COLUMNS, "flow": UNIFIED_COLUMNS})
-    grid = classes.join(F.broadcast(feats), "dataset")
-    j = grid.join(agg, ["dataset", "y", "feature"], "left")
-    return j.select("dataset", "y", "feature", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-                    quantile_finish("median"))
+    rows = []
+    for name, (frame, cols) in dataset_frames(spark, data_dir, flow_columns=UNIFIED_COLUMNS).items():
+        values = stored(frame.select("y", *cols), f"{name}-values")  # read several times
+        medians = group_quantiles(values, ["y"], cols, 0.5)
+        for r in values.groupBy("y").agg(*[F.count(c).alias(c) for c in cols]).collect():
+            rows += [(name, r["y"], c, r[c], medians.get((r["y"], c))) for c in cols]
+    return spark.createDataFrame(rows, "dataset string, y int, feature string, n long, median double")
 
 
 N_BINS = 50
@@ -304,7 +296,7 @@ N_BINS = 50
 
 def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty-bin density histogram per dataset, class and feature, over each class's own range."""
-    long = _class_long(spark, data_dir, finite_only=True)
+    long = _class_long(spark, data_dir)
     keys = ["dataset", "y", "feature"]
     rng = long.groupBy(*keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"),
                                   F.count(F.lit(1)).alias("total"))
@@ -323,7 +315,7 @@ def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and Tukey whiskers per dataset, class and feature (finite values)."""
-    long = _class_long(spark, data_dir, finite_only=True)
+    long = _class_long(spark, data_dir)
     keys = ["dataset", "y", "feature"]
     hist = class_histogram(long, keys, "value", None)
     parts = []

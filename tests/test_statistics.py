@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from covertlens.functions.pvalues import chi2_sf, mann_whitney_exact_sf, mann_whitney_p
 from covertlens.operators.ordered import class_histogram, column_quantiles, exact_quantiles, group_quantiles
-from covertlens.plans.statistics import mann_whitney
+from covertlens.plans.forensics import top_confident_errors
+from covertlens.plans.statistics import class_medians, mann_whitney
 
 
 def long_frame(spark, attack, benign, feature="f"):
@@ -121,3 +122,8 @@ def test_group_quantiles_match_numpy_and_shuffle_few_rows(spark):
         found = group_quantiles(df, ["g"], ["a", "b", "c"], p)
         expected = {(g, name): np.quantile(x[group == g], p) for g in range(3) for name, x in (("a", smooth), ("b", ties))} | {(3, "b"): 5.0}
         assert found == pytest.approx(expected, rel=1e-12)
+
+
+def test_medians_and_errors_leave_no_second_pass_over_the_queries(spark, small_dir):
+    assert not class_medians(spark, small_dir).inputFiles()
+    assert not [f for f in top_confident_errors(spark, small_dir).inputFiles() if "dns_queries" in f]
